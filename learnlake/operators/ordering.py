@@ -45,11 +45,24 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     )
     # one row per partition of the sort: bounded by the partition count
     out = numbered.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("int")
+        name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("bigint")
     )
     return out.drop("_pid", "_mid", "_idx", "_off")
 
 
+def group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
+    """1-based ``name`` within each ``group`` following ``order``.
+
+    Rows are numbered in one global sort on (group, order), and each row's
+    number is taken relative to the first row of its group.  A hot group is
+    spread over many sorted partitions instead of one window task.
+    """
+    keyed = global_position(df, [*[F.asc(g) for g in group], *order], "_gpos")
+    starts = keyed.groupBy(*group).agg(F.min("_gpos").alias("_gstart"))
+    out = keyed.join(starts, group).withColumn(name, (F.col("_gpos") - F.col("_gstart") + 1).cast("int"))
+    return out.select(*df.columns, name)
+
+
 def small_position(df: DataFrame, order: list[Column], name: str = "position",
                    partition: list | None = None) -> DataFrame:
     """Row number in a window; for catalog-sized inputs or per-key partitions."""

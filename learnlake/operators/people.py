@@ -27,7 +27,7 @@ def student_directory(profiles: DataFrame, auth_users: DataFrame) -> DataFrame:
     d = profiles.join(users, profiles["id"] == users["_uid"], "left").select(
         "id", "full_name", "email", "phone", "role", "blocked", "member_since"
     )
-    return global_position(d, [F.asc("full_name"), F.asc("id")])
+    return global_position(d, [F.asc("full_name"), F.asc("id")]).withColumn("position", F.col("position").cast("int"))
 
 
 def actor_lookup(requests: DataFrame, profiles: DataFrame) -> DataFrame:
