@@ -75,14 +75,14 @@ def titled_catalog(assignments: DataFrame, sessions: DataFrame, roadmaps: DataFr
 
 
 LISTINGS = {
-    # listing: (table, order columns before the id tie-break)
-    "roadmaps": ("roadmaps", [F.asc("title")]),
-    "assignments": ("assignments", [F.asc_nulls_last("due_at")]),
-    "sessions_student": ("live_sessions", [F.asc("starts_at")]),
-    "sessions_staff": ("live_sessions", [F.desc("starts_at")]),
-    "letters": ("recognition_letters", [F.desc("issued_at")]),
-    "profiles_api": ("profiles", [F.asc("full_name")]),
-    "profiles_console": ("profiles", [F.desc("member_since")]),
+    # listing: (table, order before the id tie-break as (column, direction))
+    "roadmaps": ("roadmaps", [("title", "asc")]),
+    "assignments": ("assignments", [("due_at", "asc_nulls_last")]),
+    "sessions_student": ("live_sessions", [("starts_at", "asc")]),
+    "sessions_staff": ("live_sessions", [("starts_at", "desc")]),
+    "letters": ("recognition_letters", [("issued_at", "desc")]),
+    "profiles_api": ("profiles", [("full_name", "asc")]),
+    "profiles_console": ("profiles", [("member_since", "desc")]),
 }
 _CATALOGS = {"roadmaps", "assignments", "live_sessions"}
 
@@ -97,7 +97,7 @@ def ordered_listings(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for listing, (name, order) in LISTINGS.items():
         t = tables[name]
-        full_order: list[Column] = [*order, F.asc("id")]
+        full_order: list[Column] = [getattr(F.col(c), how)() for c, how in order] + [F.asc("id")]
         if name in _CATALOGS:
             numbered = small_position(t.select("id", *_order_cols(name)), full_order)
         else:
