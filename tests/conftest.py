@@ -6,6 +6,9 @@ import pytest
 
 os.environ.setdefault("TZ", "UTC")
 time.tzset()
+# Python workers import the library from the checkout
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = _REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 
 def data_root() -> str:
@@ -49,8 +52,7 @@ def sf_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    root = data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the scale folders")
+        pytest.skip("no odd tables in the test data folder")
     return odd
