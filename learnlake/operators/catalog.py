@@ -4,7 +4,8 @@ bulk imports and the content library.
 Catalog tables (roadmaps, assignments, sessions, content) have a fixed size
 that does not grow with the number of students, so they are the sides that
 get broadcast.  Every broadcast goes through :func:`broadcast_checked`, which
-counts the rows first and falls back to a shuffled plan above the bound.
+checks the optimizer's size estimate first and falls back to a shuffled plan
+above the bound.
 """
 
 from __future__ import annotations
@@ -15,14 +16,21 @@ from pyspark.sql import functions as F
 from learnlake.functions.time import as_of_lit
 from learnlake.operators.ordering import global_position, small_position
 
-# Largest catalog side that is shipped to every task.
-BROADCAST_ROWS = 100_000
+# Largest catalog side, by the optimizer's size estimate, that is shipped to every task.
+# The estimate comes from file sizes and only shrinks through filters and projections,
+# so it bounds the side without running a job.
+BROADCAST_BYTES = 8 << 20
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+def broadcast_checked(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is within ``max_bytes``, else ``df`` unchanged
+    (a shuffled join, still re-planned at run time by adaptive execution)."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def per_student(students: DataFrame, catalog: DataFrame) -> DataFrame:

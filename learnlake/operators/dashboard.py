@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from learnlake.functions.time import as_of_lit
 from learnlake.operators.ordering import score_ranks, small_position
 from learnlake.operators.xp import xp_figures, xp_ledger
+from learnlake.session import ensure_checkpoint_dir
 
 
 def upcoming_sessions(sessions: DataFrame, as_of=None) -> DataFrame:
@@ -83,9 +84,12 @@ def pending_counts(profiles: DataFrame, submissions: DataFrame) -> DataFrame:
 def xp_standing(xp_events: DataFrame, as_of=None) -> DataFrame:
     """Per user with XP: total, rolling-week sum and rank among all XP holders (staff included).
 
-    The ledger is aggregated once; the rank joins back on the total.
+    The ledger is read once: the per-user figures are checkpointed to the
+    shared folder (one row per user, far smaller than the ledger), and the
+    rank is computed from that copy and joined back on the total.
     """
-    figs = xp_figures(xp_ledger(xp_events), as_of)
+    ensure_checkpoint_dir(xp_events.sparkSession)
+    figs = xp_figures(xp_ledger(xp_events), as_of).checkpoint(eager=True)
     return figs.join(score_ranks(figs.select("total_xp"), "total_xp"), "total_xp", "left")
 
 

@@ -56,40 +56,50 @@ def _schema_of(name: str, df: DataFrame):
 def apply_request_log(spark: SparkSession, tables_root: str, out_root: str, day=None) -> DataFrame:
     """Apply the day's requests and write every new table and all rejects.
 
-    Returns one row per step: the step name and its accepted and rejected counts.
+    Returns one row per step: the step name and its accepted and rejected
+    counts, all counted in one job at the end.
     """
     c = Catalog(spark, tables_root)
     day = (day.isoformat() if isinstance(day, _dt.date) else str(day or "2025-11-01"))[:10]
     run = f"{out_root.rstrip('/')}/day={day}/{new_run_id()}"
     t = {name: c.get(name) for name in REPLAY_TABLES}
-    reqs = day_of_requests(c.api_requests, day)
-    reqs.write.parquet(f"{run}/requests")
+    day_reqs = day_of_requests(c.api_requests, day)
+    day_reqs.write.parquet(f"{run}/requests")
     reqs = spark.read.schema(c.api_requests.schema).parquet(f"{run}/requests")
-    summary = []
+    counts, rejects = [], []
     for i, (step, build) in enumerate(_steps(t, reqs)):
         out = build()
         base = f"{run}/steps/{i:02d}-{step}"
+        # changed tables are written and read back: later steps start from files, not lineage
         for name, df in out.tables.items():
             df.write.parquet(f"{base}/tables/{name}")
             t[name] = spark.read.schema(_schema_of(name, df)).parquet(f"{base}/tables/{name}")
         for name, df in out.appends.items():
             df.write.parquet(f"{base}/appends/{name}")
             added = spark.read.schema(_schema_of(name, df)).parquet(f"{base}/appends/{name}")
-            if name in t:
-                t[name] = t[name].unionByName(added)
-            else:
-                t[name] = added
-        out.result.write.parquet(f"{base}/result")
+            t[name] = t[name].unionByName(added) if name in t else added
+        counts.append(out.result.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(step).alias("step"), F.lit("accepted").alias("kind"), "n"))
         if out.rejects is not None:
-            out.rejects.write.parquet(f"{base}/rejects")
-        accepted = spark.read.parquet(f"{base}/result").count()
-        rejected = spark.read.parquet(f"{base}/rejects").count() if out.rejects is not None else 0
-        summary.append((step, accepted, rejected))
+            rejects.append(out.rejects.withColumn("step", F.lit(step)))
     scans, attendance = mark_attendance(reqs, t["profiles"], t["live_sessions"])
     attendance.write.parquet(f"{run}/tables/attendance")
-    scans.write.parquet(f"{run}/steps/99-mark_attendance/result")
-    summary.append(("mark_attendance", spark.read.parquet(f"{run}/steps/99-mark_attendance/result").count(), 0))
+    counts.append(scans.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("mark_attendance").alias("step"), F.lit("accepted").alias("kind"), "n"))
+    all_rejects = rejects[0]
+    for r in rejects[1:]:
+        all_rejects = all_rejects.unionByName(r)
+    all_rejects.write.parquet(f"{run}/rejects")
+    written = spark.read.parquet(f"{run}/rejects")
+    counts.append(written.groupBy("step").agg(F.count(F.lit(1)).alias("n")).select(
+        "step", F.lit("rejected").alias("kind"), "n"))
     for name, df in t.items():
         df.write.parquet(f"{run}/tables/{name}")
     mark_committed(spark, run)
-    return spark.createDataFrame(summary, "step string, accepted bigint, rejected bigint")
+    summary = counts[0]
+    for part in counts[1:]:
+        summary = summary.unionByName(part)
+    return summary.groupBy("step").agg(
+        F.sum(F.when(F.col("kind") == "accepted", F.col("n")).otherwise(0)).cast("bigint").alias("accepted"),
+        F.sum(F.when(F.col("kind") == "rejected", F.col("n")).otherwise(0)).cast("bigint").alias("rejected"),
+    )
