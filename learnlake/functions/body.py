@@ -30,6 +30,19 @@ def parse_body(body: Column) -> Column:
     )
 
 
+def parse_once(body: Column) -> Column:
+    """``parse_body`` behind a guard that keeps the parse in one projection.
+
+    A filter on a value taken from the body would be pushed below the
+    projection that parses it, with the parse substituted into the filter,
+    parsing the text again for every reference.  The guard is a condition on
+    the row's tag that always holds but that the optimizer must treat as
+    nondeterministic, so filters stay above the projection and each body is
+    parsed once.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, parse_body(body))
+
+
 def body_problem(body: Column) -> Column:
     """Why a body is unusable ('null body', 'malformed', 'not an object'), or NULL."""
     v = F.try_parse_json(body)

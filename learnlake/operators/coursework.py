@@ -188,7 +188,7 @@ def up_next(profiles: DataFrame, sessions: DataFrame, assignments: DataFrame, su
     )
     # first gap in 1..n: the smallest k with done[k-1] != k, else size + 1
     gaps = F.filter(F.transform(F.col("_done"), lambda x, i: F.when(x != i + 1, i + 1)), lambda g: g.isNotNull())
-    first_open = F.coalesce(F.element_at(gaps, 1), F.size(F.col("_done")) + 1)
+    first_open = F.coalesce(F.try_element_at(gaps, F.lit(1)), F.size(F.col("_done")) + 1)
     firsts = students.join(done, "student_id", "left").select(
         "student_id", F.when(F.col("_done").isNull(), F.lit(1)).otherwise(first_open).alias("slot")
     )

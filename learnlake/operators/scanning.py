@@ -6,8 +6,9 @@ sequential per scanner.  It is split into independent pieces first: a scan
 that comes at least one cool-down after the previous scan of its scanner is
 always accepted (the last accepted scan is no later than that previous
 scan), so the chain restarts there.  Each run of scans between such gaps
-(a "burst") is decided on its own in a grouped Pandas step, and a busy
-scanner is spread over as many tasks as it has bursts.
+(a "burst") is decided on its own: bursts are hash-partitioned, sorted and
+walked once per partition in a Pandas pass, so a busy scanner is spread over
+as many tasks as it has bursts and no group is ever collected whole.
 """
 
 from __future__ import annotations
@@ -30,20 +31,6 @@ def scanner_requests(requests: DataFrame) -> DataFrame:
 def scan_cooldown(scans: DataFrame, cooldown_seconds: float = COOLDOWN_SECONDS) -> DataFrame:
     """(seq, device_id, accepted) for scans with (seq, device_id, received_at)."""
     cooldown_us = int(round(cooldown_seconds * 1_000_000))
-
-    # defined here so that it travels to the Python workers by value
-    def decide_burst(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t_us", "seq"], kind="mergesort")
-        t = pdf["t_us"].to_numpy()
-        accepted = np.zeros(len(t), dtype=bool)
-        until = None
-        for i in range(len(t)):
-            if until is None or t[i] >= until:
-                accepted[i] = True
-                until = t[i] + cooldown_us
-        return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "device_id": pdf["device_id"].to_numpy(),
-                             "accepted": accepted})
-
     s = scans.where(F.col("device_id").isNotNull()).select(
         "seq", "device_id", F.unix_micros("received_at").alias("t_us")
     )
@@ -51,12 +38,29 @@ def scan_cooldown(scans: DataFrame, cooldown_seconds: float = COOLDOWN_SECONDS)
     gap = F.col("t_us") - F.lag("t_us").over(w)
     s = s.withColumn("_starts", F.when(gap.isNull() | (gap >= cooldown_us), 1).otherwise(0))
     s = s.withColumn("burst", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    sizes = s.groupBy("device_id", "burst").agg(F.count(F.lit(1)).alias("_n"))
-    s = s.join(sizes, ["device_id", "burst"])
-    # bursts of one scan are accepted as they stand; only longer ones need the sequential pass
-    alone = s.where(F.col("_n") == 1).select("seq", "device_id", F.lit(True).alias("accepted"))
-    runs = s.where(F.col("_n") > 1).select("seq", "device_id", "burst", "t_us")
-    decided = runs.groupBy("device_id", "burst").applyInPandas(
-        decide_burst, schema="seq long, device_id string, accepted boolean"
+
+    # defined here so that it travels to the Python workers by value
+    def decide(batches):
+        """One pass over a partition sorted by (device, burst, time, seq); state carries across batches."""
+        key, until = None, None
+        for pdf in batches:
+            dev = pdf["device_id"].to_numpy()
+            burst = pdf["burst"].to_numpy()
+            t = pdf["t_us"].to_numpy()
+            accepted = np.zeros(len(t), dtype=bool)
+            for i in range(len(t)):
+                k = (dev[i], burst[i])
+                if k != key:
+                    key, until = k, None
+                if until is None or t[i] >= until:
+                    accepted[i] = True
+                    until = t[i] + cooldown_us
+            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "device_id": dev, "accepted": accepted})
+
+    # every burst lands whole in one partition; a busy scanner's bursts spread over all of them
+    return (
+        s.select("seq", "device_id", "burst", "t_us")
+        .repartition("device_id", "burst")
+        .sortWithinPartitions("device_id", "burst", "t_us", "seq")
+        .mapInPandas(decide, schema="seq long, device_id string, accepted boolean")
     )
-    return alone.unionByName(decided)

@@ -21,8 +21,10 @@ PROFILE_DEFAULTS = {
 
 def signup_rows(auth_users: DataFrame, profiles: DataFrame) -> DataFrame:
     """Signups that have no profile yet, with the name and phone from their metadata."""
-    meta = B.parse_body(F.col("raw_user_meta_data"))
-    new = auth_users.join(profiles.select("id"), "id", "left_anti")
+    meta = F.col("_meta")
+    new = auth_users.join(profiles.select("id"), "id", "left_anti").withColumn(
+        "_meta", B.parse_once(F.col("raw_user_meta_data"))
+    )
     return new.select(
         "id", "created_at",
         F.coalesce(B.text(meta, "full_name"), F.lit("")).alias("full_name"),

@@ -32,12 +32,24 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
     return spark.read.schema(schema).parquet(ledger_path).select(*LEDGER_COLUMNS)
 
 
+# Aim for files of about this many rows in each day folder.
+ROWS_PER_FILE = 2_000_000
+
+
 def ingest_xp_feed(feed: DataFrame, ledger_path: str) -> DataFrame:
-    """Append the feed's new event ids to the ledger and return the whole ledger."""
+    """Append the feed's new event ids to the ledger and return the whole ledger.
+
+    Rows are shuffled by day and a hash of the id before the write, so each
+    day folder gets a few large files instead of one small file per task,
+    and a busy day is still written by several tasks.
+    """
     spark = feed.sparkSession
-    fresh = xp_ledger(feed).select(*LEDGER_COLUMNS)
+    fresh = xp_ledger(feed).select(*LEDGER_COLUMNS).withColumn("event_date", F.to_date("created_at"))
     current = read_ledger(spark, ledger_path)
     if current is not None:
         fresh = fresh.join(current.select("id"), "id", "left_anti")
-    append_to(fresh.withColumn("event_date", F.to_date("created_at")), ledger_path, ["event_date"])
+    busiest = fresh.groupBy("event_date").count().agg(F.max("count")).first()[0] or 0
+    files_per_day = max(1, -(-busiest // ROWS_PER_FILE))
+    laid_out = fresh.repartition("event_date", F.pmod(F.xxhash64("id"), F.lit(files_per_day)))
+    append_to(laid_out, ledger_path, ["event_date"])
     return read_ledger(spark, ledger_path)

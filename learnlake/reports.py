@@ -225,11 +225,12 @@ def rsvp_roster(spark, root):
 
 def mark_attendance(spark, root):
     c = _cat(spark, root)
-    per_scan, attendance = rosters.mark_attendance(c.api_requests, c.profiles, c.live_sessions)
     out = scratch_path(spark, "mark_attendance")
-    attendance.write.parquet(f"{out}/tables/attendance")
-    per_scan.write.parquet(f"{out}/result")
-    return spark.read.parquet(f"{out}/result")
+    # one pass over the scans; the attendance table is then cut from the written outcomes
+    rosters.scan_outcomes(c.api_requests, c.profiles, c.live_sessions).write.parquet(f"{out}/scans")
+    scans = spark.read.parquet(f"{out}/scans")
+    rosters.attendance_from_outcomes(scans).write.parquet(f"{out}/tables/attendance")
+    return scans.select("seq", "session_id", "student_id", "outcome")
 
 
 def attendance_roster(spark, root):

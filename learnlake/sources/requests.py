@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlake.functions.body import body_problem, parse_body, path_id
+from learnlake.functions.body import body_problem, parse_body, parse_once, path_id
 
 
 def with_body(requests: DataFrame) -> DataFrame:
-    """Add ``v`` (the parsed body, NULL unless it is exactly one JSON object) and ``target_id``."""
-    return requests.withColumn("v", parse_body(F.col("body"))).withColumn("target_id", path_id(F.col("path")))
+    """Add ``v`` (the parsed body, NULL unless it is exactly one JSON object) and ``target_id``.
+
+    The body is parsed once per row (see :func:`learnlake.functions.body.parse_once`).
+    """
+    return requests.select(
+        "*",
+        parse_once(F.col("body")).alias("v"),
+        path_id(F.col("path")).alias("target_id"),
+    )
 
 
 def of_action(requests: DataFrame, *actions: str) -> DataFrame:
