@@ -31,6 +31,25 @@ def day_of_requests(requests: DataFrame, day: str) -> DataFrame:
     return requests.where((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
 
 
+# The request actions each step consumes; a step with none of them in the day is skipped.
+STEP_ACTIONS = {
+    "set_access": ("set_role", "set_blocked"),
+    "update_profiles": ("update_profile",),
+    "enroll_students": ("enroll",),
+    "set_module_status": ("set_module_status",),
+    "submit_assignments": ("submit_assignment",),
+    "grade_submissions": ("grade_submission",),
+    "award_xp": ("award_xp",),
+    "upsert_rsvps": ("rsvp",),
+    "patch_sessions": ("patch_session",),
+    "create_assignments": ("create_assignment",),
+    "set_subscriptions": ("set_subscription",),
+    "apply_payments": ("payment",),
+    "issue_letters": ("issue_letter",),
+    "mark_read": ("mark_read",),
+}
+
+
 def _steps(t: dict, reqs: DataFrame):
     yield "set_access", lambda: C.set_access(reqs, t["profiles"])
     yield "update_profiles", lambda: C.update_profiles(reqs, t["profiles"])
@@ -66,8 +85,12 @@ def apply_request_log(spark: SparkSession, tables_root: str, out_root: str, day=
     day_reqs = day_of_requests(c.api_requests, day)
     day_reqs.write.parquet(f"{run}/requests")
     reqs = spark.read.schema(c.api_requests.schema).parquet(f"{run}/requests")
+    # the set of action names in the day (at most one row per kind of request)
+    present = {r.action for r in reqs.select("action").distinct().collect()}
     counts, rejects = [], []
     for i, (step, build) in enumerate(_steps(t, reqs)):
+        if not present.intersection(STEP_ACTIONS[step]):
+            continue
         out = build()
         base = f"{run}/steps/{i:02d}-{step}"
         # changed tables are written and read back: later steps start from files, not lineage
@@ -86,8 +109,8 @@ def apply_request_log(spark: SparkSession, tables_root: str, out_root: str, day=
     attendance.write.parquet(f"{run}/tables/attendance")
     counts.append(scans.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("mark_attendance").alias("step"), F.lit("accepted").alias("kind"), "n"))
-    all_rejects = rejects[0]
-    for r in rejects[1:]:
+    all_rejects = spark.createDataFrame([], "seq bigint, action string, reason string, step string")
+    for r in rejects:
         all_rejects = all_rejects.unionByName(r)
     all_rejects.write.parquet(f"{run}/rejects")
     written = spark.read.parquet(f"{run}/rejects")
