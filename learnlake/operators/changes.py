@@ -82,12 +82,13 @@ def _replace_rows(table: DataFrame, updated: DataFrame, key: list[str]) -> DataF
 # ---------------------------------------------------------------- submissions
 
 def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: DataFrame,
-                       assignments: DataFrame) -> Outcome:
-    """Client submissions as upserts on (assignment, student); graded work is refused.
+                       assignments: DataFrame, path: str = "client") -> Outcome:
+    """Submissions as upserts on (assignment, student).
 
     Accepted: status 'submitted', submitted_at = received_at, content as sent
     (a missing note clears it), file_url as sent when present, else kept.
-    Score, feedback and graded_at are kept.
+    Score, feedback and graded_at are kept.  On the client path graded work
+    is refused; the api path resubmits it (back to 'submitted', old score kept).
     """
     reqs = authorized(requests, profiles, "submit_assignment")
     v = F.col("v")
@@ -109,7 +110,7 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     has_file = F.col("file_url").isNotNull()
     ok, bad = _split(j, _first_failure(
         (F.col("_known").isNull(), "unknown assignment"),
-        (F.col("_graded").isNotNull(), "graded"),
+        (F.col("_graded").isNotNull() & F.lit(path == "client"), "graded"),
         (~has_content & ~has_file, "empty submission"),
     ))
     last = ok.groupBy("assignment_id", "student_id").agg(
@@ -491,6 +492,11 @@ def issue_letters(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame,
     )
 
 
+def console_letter_code(prefix: str, issued_at: Column) -> Column:
+    """The console's code style: a prefix plus the issue time in milliseconds, base 36, upper case."""
+    return F.concat(F.lit(prefix), F.upper(F.conv(F.unix_millis(issued_at).cast("string"), 10, 36)))
+
+
 def letter_code(salt: str, key: Column, attempt: Column) -> Column:
     h = F.sha2(F.concat_ws(":", F.lit(salt), key.cast("string"), attempt.cast("string")), 256)
     return F.concat(F.lit(LETTER_PREFIX), F.upper(F.substring(h, 1, 8)))

@@ -443,4 +443,10 @@ def notification_stream(spark, root, as_of=None):
                                     assignments_glob="assignments.parquet", sessions_glob="live_sessions.parquet")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "schemas")]
+
+
+def scan_cooldown_stream(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS):
+    from learnlake.streaming.cooldown import scan_cooldown_stream as run
+
+    state, ckpt = _stream_dirs(spark, "scan_cooldown_stream")
+    return run(spark, root, state, ckpt, cooldown_seconds, file_glob="api_requests.parquet")

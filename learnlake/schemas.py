@@ -227,3 +227,33 @@ AT_LEAST_ONCE = {"xp_events"}
 
 def table(name: str) -> Table:
     return TABLES[name]
+
+
+# Column defaults on insert (a missing key takes these; an explicit null stays NULL).
+# "now" and "today" take the load time.
+DEFAULTS = {
+    "profiles": {"full_name": "", "phone_verified": False, "role": "student", "preferred_language": "English",
+                 "time_zone": "IST (GMT+5:30)", "reminder_pref": "Email + WhatsApp", "member_since": "today",
+                 "created_at": "now", "updated_at": "now", "blocked": False},
+    "roadmaps": {"track_label": "", "description": "", "icon": "route", "total_modules": 0, "published": True,
+                 "created_at": "now"},
+    "roadmap_modules": {"description": "", "created_at": "now"},
+    "enrollments": {"enrolled_at": "now"},
+    "module_progress": {"status": "not_started", "updated_at": "now"},
+    "assignments": {"description": "", "max_score": 100, "published": True, "created_at": "now"},
+    "assignment_submissions": {"status": "pending"},
+    "xp_events": {"reason": "", "created_at": "now"},
+    "live_sessions": {"instructor_name": "", "created_at": "now"},
+    "session_rsvps": {"status": "interested", "created_at": "now"},
+    "subscriptions": {"plan": "free", "status": "active", "created_at": "now"},
+    "billing_history": {"currency": "INR", "billed_on": "today"},
+    "recognition_letters": {"duration_label": "", "issued_at": "now"},
+}
+
+# Fields a new catalog row must carry, per table (non-empty text, or a non-zero number).
+REQUIRED_ON_CREATE = {
+    "roadmaps": ("slug", "title"),
+    "roadmap_modules": ("roadmap_id", "position", "title"),
+    "assignments": ("title",),
+    "live_sessions": ("title", "starts_at"),
+}

@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 import json
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from learnlake.operators import catalog, changes, integrity, rosters, scanning, signups
@@ -188,3 +190,63 @@ def test_letter_codes_are_unique_and_repeatable(spark):
     assert len(codes) == 39 and len(set(codes)) == 39 and "RL-00000000" not in codes
     assert all(c.startswith("RL-") and len(c) == 11 and c[3:] == c[3:].upper() for c in codes)
     assert sorted((r.seq, r.recognition_code) for r in a) == sorted((r.seq, r.recognition_code) for r in b)
+
+
+def test_catalog_inserts_take_defaults_and_require_fields(spark):
+    from learnlake.operators import catalog_changes
+    from learnlake.sources.requests import with_body
+
+    reqs = with_body(requests(spark, [
+        {"seq": 1, "action": "create_roadmap", "body": j({"slug": "py", "title": "Python", "published": None})},
+        {"seq": 2, "action": "create_roadmap", "body": j({"title": "No slug"})},
+        {"seq": 3, "action": "create_roadmap", "body": j({"slug": "sql", "title": "  ", "total_modules": "8"})},
+    ]))
+    out = catalog_changes.create_catalog_rows(reqs, "roadmaps")
+    (row,) = out.result.collect()
+    assert (row.slug, row.title, row.icon, row.total_modules, row.published) == ("py", "Python", "route", 0, None)
+    assert {r.seq: r.reason for r in out.rejects.collect()} == {2: "missing slug", 3: "missing title"}
+
+
+def test_generic_patch_keeps_missing_keys(spark):
+    from learnlake.operators import catalog_changes
+    from learnlake.sources.requests import with_body
+
+    sessions = table(spark, "live_sessions", [
+        {"id": 70, "title": "Old", "meeting_url": "https://meet.example/a", "starts_at": ts("2024-01-01 10:00:00")}])
+    reqs = with_body(requests(spark, [
+        {"seq": 1, "action": "patch_session", "path": "/api/sessions/70", "body": j({"title": "New"})},
+        {"seq": 2, "action": "patch_session", "path": "/api/sessions/70",
+         "body": j({"meeting_url": None, "starts_at": "2024-02-01T09:30:00Z"})},
+        {"seq": 3, "action": "patch_session", "path": "/api/sessions/71", "body": j({"title": "x"})},
+    ]))
+    out = catalog_changes.patch_rows(reqs, sessions, "live_sessions")
+    (row,) = out.result.collect()
+    assert (row.title, row.meeting_url, row.starts_at) == ("New", None, ts("2024-02-01 09:30:00"))
+    assert {r.seq: r.reason for r in out.rejects.collect()} == {3: "unknown id"}
+
+
+def test_upload_paths(spark):
+    from learnlake.operators import catalog_changes
+
+    uploads = spark.createDataFrame(
+        [(1, 7, "my work.pdf", ts("2024-01-01 00:00:01")), (None, None, "brief.pdf", ts("2024-01-01 00:00:02"))],
+        "student_id long, assignment_id long, file_name string, ts timestamp",
+    )
+    got = [r.path for r in catalog_changes.upload_paths(uploads).orderBy("ts").collect()]
+    assert got == ["1/7/1704067201000-my_work.pdf", "assignment-materials/new/1704067202000-brief.pdf"]
+
+
+def test_api_resubmission_reopens_graded_work(spark):
+    subs = table(spark, "assignment_submissions", [
+        {"id": 5, "assignment_id": 7, "student_id": 1, "status": "graded", "score": 80}])
+    assignments = table(spark, "assignments", [{"id": 7, "title": "a"}])
+    reqs = requests(spark, [
+        {"seq": 1, "actor_id": 1, "action": "submit_assignment", "body": j({"assignment_id": 7, "content": "v2"})}])
+    (row,) = changes.submit_assignments(reqs, profiles(spark), subs, assignments, path="api").result.collect()
+    assert (row.status, row.score, row.content) == ("submitted", decimal.Decimal("80"), "v2")
+
+
+def test_console_letter_code(spark):
+    df = spark.createDataFrame([(ts("2024-01-01 00:00:00"),)], "t timestamp")
+    (code,) = df.select(changes.console_letter_code("RL-", F.col("t"))).first()
+    assert code == "RL-" + np.base_repr(1704067200000, 36)

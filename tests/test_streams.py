@@ -55,3 +55,25 @@ def test_checkin_stream_keeps_the_earliest_scan(spark, sf_dir, scratch):
     final = jobs.checkin_stream(spark, src, c.profiles, c.live_sessions, state, ckpt)
     _, expect = rosters.mark_attendance(c.api_requests, c.profiles, c.live_sessions)
     assert sorted(final.collect()) == sorted(expect.collect())
+
+
+def test_scan_cooldown_stream_equals_batch_for_ordered_arrival(spark, sf_dir, scratch):
+    from learnlake.operators import scanning
+    from learnlake.streaming.cooldown import scan_cooldown_stream
+
+    c = Catalog(spark, sf_dir)
+    src = os.path.join(scratch, "requests")
+    reqs = c.api_requests
+    cuts = reqs.agg(F.percentile_approx(F.unix_micros("received_at"), [0.33, 0.66])).first()[0]
+    t = F.unix_micros("received_at")
+    parts = [reqs.where(t < cuts[0]), reqs.where((t >= cuts[0]) & (t < cuts[1])), reqs.where(t >= cuts[1])]
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    # a day-long cool-down, so that decisions depend on earlier micro-batches
+    cooldown = 86_400.0
+    parts[0].coalesce(1).write.mode("append").parquet(src)
+    scan_cooldown_stream(spark, src, state, ckpt, cooldown)
+    for p in parts[1:]:
+        p.coalesce(1).write.mode("append").parquet(src)
+    final = scan_cooldown_stream(spark, src, state, ckpt, cooldown, max_files_per_trigger=1)
+    expect = scanning.scan_cooldown(scanning.scanner_requests(reqs), cooldown)
+    assert sorted(final.collect()) == sorted(expect.collect())
