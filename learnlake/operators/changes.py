@@ -1,7 +1,7 @@
 """Change batches from the request log, applied to tables.
 
 Every job takes the current tables and the request log and returns an
-:class:`Outcome`: the contract's result rows, the new versions of the
+:class:`Outcome`: the job's result rows, the new versions of the
 tables it changes, rows to append to ledgers, and the rejected requests with
 a reason.  Nothing is updated in place; :func:`learnlake.plans.publish.write_outcome`
 writes the new tables.
