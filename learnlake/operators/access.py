@@ -165,23 +165,36 @@ def visible_owned(table: DataFrame, name: str, viewers: DataFrame) -> DataFrame:
     return table.join(v, F.col(owner) == F.col("_viewer"), "left_semi").withColumn("viewer_id", F.col(owner))
 
 
-def visible_progress(module_progress: DataFrame, enrollments: DataFrame, viewers: DataFrame) -> DataFrame:
-    """Module progress rows a viewer may see: those of the viewer's own enrollments."""
-    own = visible_owned(enrollments, "enrollments", viewers).select(
-        F.col("id").alias("enrollment_id"), F.col("student_id").alias("viewer_id")
-    )
+def visible_progress(module_progress: DataFrame, enrollments: DataFrame, viewers: DataFrame | None = None) -> DataFrame:
+    """Module progress rows a viewer may see: those of the viewer's own enrollments.
+
+    Without ``viewers`` every enrollment owner is a viewer; progress of an
+    unknown enrollment is visible to no one.
+    """
+    own = enrollments if viewers is None else visible_owned(enrollments, "enrollments", viewers)
+    own = own.select(F.col("id").alias("enrollment_id"), F.col("student_id").alias("viewer_id"))
     return module_progress.join(own, "enrollment_id", "inner")
 
 
-def owned_extract(tables: dict[str, DataFrame], viewers: DataFrame) -> DataFrame:
-    """Per viewer and owned table, the number of rows the viewer may read."""
+def owned_rows(tables: dict[str, DataFrame], viewers: DataFrame) -> DataFrame:
+    """(viewer_id, table_name, row_id): every row each viewer owns, one per row id.
+
+    An at-least-once table contributes each id once.
+    """
     parts = []
     for name, t in tables.items():
         if name not in OWNER_COLUMNS:
             continue
-        part = visible_owned(t, name, viewers).groupBy("viewer_id").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(part.select(F.lit(name).alias("table_name"), "viewer_id", "rows"))
+        rows = visible_owned(t, name, viewers).select("viewer_id", F.col("id").alias("row_id"))
+        if name in schemas.AT_LEAST_ONCE:
+            rows = rows.dropDuplicates(["row_id"])
+        parts.append(rows.select("viewer_id", F.lit(name).alias("table_name"), "row_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def owned_extract(tables: dict[str, DataFrame], viewers: DataFrame) -> DataFrame:
+    """Per viewer and owned table, the number of rows the viewer may read."""
+    return owned_rows(tables, viewers).groupBy("table_name", "viewer_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -1,10 +1,8 @@
--- Per student and owned table, the rows the student may read.
-WITH v AS (SELECT id FROM profiles WHERE role = 'student')
-SELECT 'profiles' AS table_name, id AS viewer_id, count(*)::BIGINT AS rows FROM profiles WHERE id IN (SELECT id FROM v) GROUP BY id
-UNION ALL SELECT 'enrollments', student_id, count(*) FROM enrollments WHERE student_id IN (SELECT id FROM v) GROUP BY 2
-UNION ALL SELECT 'assignment_submissions', student_id, count(*) FROM assignment_submissions
-          WHERE student_id IN (SELECT id FROM v) GROUP BY 2
-UNION ALL SELECT 'xp_events', student_id, count(*) FROM xp_events WHERE student_id IN (SELECT id FROM v) GROUP BY 2
-UNION ALL SELECT 'subscriptions', student_id, count(*) FROM subscriptions WHERE student_id IN (SELECT id FROM v) GROUP BY 2
-UNION ALL SELECT 'recognition_letters', student_id, count(*) FROM recognition_letters
-          WHERE student_id IN (SELECT id FROM v) GROUP BY 2
+-- Every row each profile owns, one row per row id.
+WITH v AS (SELECT id FROM profiles)
+SELECT id AS viewer_id, 'profiles' AS table_name, id AS row_id FROM profiles
+UNION ALL SELECT student_id, 'enrollments', id FROM enrollments WHERE student_id IN (SELECT id FROM v)
+UNION ALL SELECT student_id, 'assignment_submissions', id FROM assignment_submissions WHERE student_id IN (SELECT id FROM v)
+UNION ALL SELECT DISTINCT student_id, 'xp_events', id FROM xp_events WHERE student_id IN (SELECT id FROM v)
+UNION ALL SELECT student_id, 'recognition_letters', id FROM recognition_letters WHERE student_id IN (SELECT id FROM v)
+UNION ALL SELECT student_id, 'subscriptions', id FROM subscriptions WHERE student_id IN (SELECT id FROM v)

@@ -1,4 +1,3 @@
--- Module progress each student sees through the student's own enrollments.
-SELECT e.student_id AS viewer_id, m.id, m.enrollment_id, m.module_id, m.status
+-- Module progress rows, visible to the student who owns the enrollment.
+SELECT e.student_id AS viewer_id, m.id AS progress_id, m.status
 FROM module_progress m JOIN enrollments e ON e.id = m.enrollment_id
-WHERE e.student_id IN (SELECT id FROM profiles WHERE role = 'student')

@@ -33,7 +33,7 @@ def _cat(spark: SparkSession, root: str) -> Catalog:
 # ---------------------------------------------------------------- XP
 
 def xp_totals(spark, root):
-    return xp.xp_totals(_cat(spark, root).xp_events)
+    return xp.xp_totals(_cat(spark, root).xp_events, with_count=True)
 
 
 def xp_this_week(spark, root, as_of=None):
@@ -131,7 +131,9 @@ def visible_catalog(spark, root):
 
 def with_roadmap_title(spark, root):
     c = _cat(spark, root)
-    return catalog.titled_catalog(c.assignments, c.live_sessions, c.roadmaps)
+    return catalog.titled_catalog(c.assignments, c.live_sessions, c.roadmaps).select(
+        "catalog", "id", "roadmap_id", "staff_title", "student_title"
+    )
 
 
 def ordered_listings(spark, root):
@@ -268,16 +270,15 @@ def authorize_writes(spark, root):
 
 def visible_owned(spark, root):
     c = _cat(spark, root)
-    viewers = people.students_only(c.profiles).select(F.col("id").alias("student_id"))
+    viewers = c.profiles.select(F.col("id").alias("student_id"))
     names = ("profiles", "enrollments", "assignment_submissions", "xp_events", "subscriptions", "recognition_letters")
-    return access.owned_extract({n: c.get(n) for n in names}, viewers)
+    return access.owned_rows({n: c.get(n) for n in names}, viewers)
 
 
 def visible_progress(spark, root):
     c = _cat(spark, root)
-    viewers = people.students_only(c.profiles).select(F.col("id").alias("student_id"))
-    return access.visible_progress(c.module_progress, c.enrollments, viewers).select(
-        "viewer_id", "id", "enrollment_id", "module_id", "status"
+    return access.visible_progress(c.module_progress, c.enrollments).select(
+        "viewer_id", F.col("id").alias("progress_id"), "status"
     )
 
 
