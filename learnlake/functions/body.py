@@ -54,27 +54,62 @@ def body_problem(body: Column) -> Column:
     )
 
 
+# Field readers accept the parsed body as a Column or by column name.  Given a
+# name they build one SQL expression, which is far cheaper to construct than a
+# tree of Column calls when a job reads many fields.
+_NUMERIC_TEXT_SQL = "'^-?[0-9]+([.][0-9]+)?$'"
+
+
+def _sql_path(key: str) -> str:
+    return '"$[\'' + key.replace("'", "\\'") + '\']"'
+
+
+def _sql_kind(v: str, key: str) -> str:
+    return f"schema_of_variant(try_variant_get({v}, {_sql_path(key)}, 'variant'))"
+
+
+def _sql_text(v: str, key: str) -> str:
+    return f"CASE WHEN {_sql_kind(v, key)} = 'STRING' THEN try_variant_get({v}, {_sql_path(key)}, 'string') END"
+
+
+def _sql_number(v: str, key: str) -> str:
+    k, p = _sql_kind(v, key), _sql_path(key)
+    s = f"try_variant_get({v}, {p}, 'string')"
+    return (f"CASE WHEN {k} RLIKE '{_NUMERIC_KINDS}' THEN try_variant_get({v}, {p}, '{WIDE}') "
+            f"WHEN {k} = 'STRING' AND {s} RLIKE {_NUMERIC_TEXT_SQL} THEN try_cast({s} AS {WIDE}) END")
+
+
 def kind(v: Column, key: str) -> Column:
     """JSON type of ``key``: 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'STRING', 'BOOLEAN',
     'VOID' for an explicit null, 'OBJECT<..>' or 'ARRAY<..>'; NULL when missing."""
+    if isinstance(v, str):
+        return F.expr(_sql_kind(v, key))
     return F.schema_of_variant(F.try_variant_get(v, _path(key), "variant"))
 
 
 def present(v: Column, key: str) -> Column:
+    if isinstance(v, str):
+        return F.expr(f"{_sql_kind(v, key)} IS NOT NULL")
     return kind(v, key).isNotNull()
 
 
 def is_null(v: Column, key: str) -> Column:
+    if isinstance(v, str):
+        return F.expr(f"coalesce({_sql_kind(v, key)} = 'VOID', false)")
     return kind(v, key) == F.lit("VOID")
 
 
 def text(v: Column, key: str) -> Column:
     """The value when it is a JSON string, else NULL."""
+    if isinstance(v, str):
+        return F.expr(_sql_text(v, key))
     return F.when(kind(v, key) == "STRING", F.try_variant_get(v, _path(key), "string"))
 
 
 def number(v: Column, key: str) -> Column:
     """A JSON number, or a string holding a plain decimal number, as DECIMAL(38,10)."""
+    if isinstance(v, str):
+        return F.expr(_sql_number(v, key))
     k = kind(v, key)
     s = F.try_variant_get(v, _path(key), "string")
     return (
@@ -85,21 +120,31 @@ def number(v: Column, key: str) -> Column:
 
 def integer(v: Column, key: str) -> Column:
     """A number without a fraction, as BIGINT; NULL otherwise."""
+    if isinstance(v, str):
+        n = _sql_number(v, key)
+        return F.expr(f"CASE WHEN ({n}) = floor({n}) THEN try_cast({n} AS bigint) END")
     n = number(v, key)
     return F.when(n == F.floor(n), n.try_cast("bigint"))
 
 
 def boolean(v: Column, key: str) -> Column:
     """A JSON ``true``/``false`` only; text and numbers give NULL."""
+    if isinstance(v, str):
+        return F.expr(f"CASE WHEN {_sql_kind(v, key)} = 'BOOLEAN' "
+                      f"THEN try_variant_get({v}, {_sql_path(key)}, 'boolean') END")
     return F.when(kind(v, key) == "BOOLEAN", F.try_variant_get(v, _path(key), "boolean"))
 
 
 def date(v: Column, key: str) -> Column:
+    if isinstance(v, str):
+        return F.expr(f"try_cast({_sql_text(v, key)} AS date)")
     return text(v, key).try_cast("date")
 
 
 def timestamp(v: Column, key: str) -> Column:
     """ISO 8601 text as a timestamp (``Z`` and offsets honoured)."""
+    if isinstance(v, str):
+        return F.expr(f"try_cast({_sql_text(v, key)} AS timestamp)")
     return text(v, key).try_cast("timestamp")
 
 

@@ -106,7 +106,7 @@ OWNED_WRITE_ACTIONS = ("update_profile", "submit_assignment", "rsvp", "enroll",
 def authorize_writes(requests: DataFrame, submissions: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Row-ownership check for client writes: users change only their own rows; graded work is frozen."""
     reqs = with_body(requests.where(F.col("action").isin(*OWNED_WRITE_ACTIONS) & F.col("actor_id").isNotNull()))
-    v = F.col("v")
+    v = "v"
     reqs = reqs.withColumn("_assignment_id", B.integer(v, "assignment_id")).withColumn(
         "_roadmap_id", B.integer(v, "roadmap_id")
     )
@@ -123,7 +123,7 @@ def authorize_writes(requests: DataFrame, submissions: DataFrame, enrollments: D
     )
     action = F.col("action")
     reason = (
-        F.when(v.isNull(), F.lit("bad body"))
+        F.when(F.col("v").isNull(), F.lit("bad body"))
         .when(action == "update_profile",
               F.when(F.col("target_id") == F.col("actor_id"), F.lit("ok")).otherwise(F.lit("not owner")))
         .when(action == "submit_assignment",

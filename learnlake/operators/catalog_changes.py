@@ -36,7 +36,7 @@ def with_defaults(rows: DataFrame, table: str, as_of=None) -> DataFrame:
     derived from the request, so reruns produce the same rows.
     """
     now = as_of_lit(as_of) if "received_at" not in rows.columns else F.col("received_at")
-    v = F.col("v")
+    v = "v"
     cols = []
     for name, dtype in [(f.name, f.dataType.simpleString()) for f in schemas.table(table).schema.fields]:
         value = _typed(v, name, dtype)
@@ -49,7 +49,7 @@ def with_defaults(rows: DataFrame, table: str, as_of=None) -> DataFrame:
 
 def _required_failures(table: str) -> list:
     checks = []
-    v = F.col("v")
+    v = "v"
     for name in schemas.REQUIRED_ON_CREATE.get(table, ()):
         dtype = schemas.table(table).schema[name].dataType.simpleString()
         value = _typed(v, name, dtype)
@@ -79,7 +79,7 @@ def patch_rows(requests: DataFrame, table: DataFrame, name: str) -> Outcome:
 
     Unknown ids are rejected.
     """
-    v = F.col("v")
+    v = "v"
     dtypes = dict(table.dtypes)
     columns = [c for c in table.columns if c != "id"]
     cols = [F.col("seq"), F.col("action"), F.col("target_id").alias("id")]

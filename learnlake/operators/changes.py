@@ -91,7 +91,7 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     is refused; the api path resubmits it (back to 'submitted', old score kept).
     """
     reqs = authorized(requests, profiles, "submit_assignment")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "assignment_id").alias("assignment_id"),
@@ -145,7 +145,7 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
     ``xp_award`` > 0 on the api channel, or any non-zero one on the console.
     """
     reqs = authorized(requests, profiles, "grade_submission")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at", "channel", F.col("target_id").alias("id"),
         B.present(v, "score").alias("_score_present"),
@@ -197,7 +197,7 @@ def award_xp(requests: DataFrame, profiles: DataFrame) -> Outcome:
     A retried request is a separate award.
     """
     reqs = authorized(requests, profiles, "award_xp")
-    v = F.col("v")
+    v = "v"
     amount = B.integer(v, "amount")
     reqs = reqs.select(
         "seq", "action", "received_at",
@@ -228,7 +228,7 @@ def award_xp(requests: DataFrame, profiles: DataFrame) -> Outcome:
 def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame) -> Outcome:
     """One RSVP per session and student: the last accepted status wins, the first time is kept."""
     reqs = authorized(requests, profiles, "rsvp")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "session_id").alias("session_id"), B.text(v, "status").alias("status"),
@@ -252,7 +252,7 @@ def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame)
 def patch_sessions(requests: DataFrame, profiles: DataFrame, sessions: DataFrame) -> Outcome:
     """Partial updates of live sessions by id; present keys overwrite, an explicit null writes NULL."""
     reqs = authorized(requests, profiles, "patch_session")
-    v = F.col("v")
+    v = "v"
     patchable = [c for c in sessions.columns if c != "id"]
     dtypes = dict(sessions.dtypes)
     cols = [F.col("seq"), F.col("action"), F.col("target_id").alias("id")]
@@ -298,7 +298,7 @@ def _typed(v: Column, key: str, dtype: str) -> Column:
 def create_assignments(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame) -> Outcome:
     """New assignments from staff requests; omitted fields take their defaults."""
     reqs = authorized(requests, profiles, "create_assignment")
-    v = F.col("v")
+    v = "v"
     title = B.text(v, "title")
     max_score = F.when(B.present(v, "max_score"), B.number(v, "max_score").try_cast(schemas.MONEY)).otherwise(
         F.lit(100).cast(schemas.MONEY)
@@ -361,7 +361,7 @@ def set_subscriptions(requests: DataFrame, profiles: DataFrame, subscriptions: D
     an explicit null clears it.  A student without a row gets one.
     """
     reqs = authorized(requests, profiles, "set_subscription")
-    v = F.col("v")
+    v = "v"
     status_present = B.present(v, "status")
     reqs = reqs.select(
         "seq", "action", "received_at", F.col("target_id").alias("student_id"),
@@ -390,7 +390,7 @@ def payment_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     Payments carry no idempotency key, so a repeated request bills again.
     """
     reqs = of_action(requests, "payment")
-    v = F.col("v")
+    v = "v"
     parsed = reqs.select(
         "seq", "action", "received_at", "v",
         B.integer(v, "student_id").alias("student_id"),
@@ -460,7 +460,7 @@ def issue_letters(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame,
     of this resolve every code (32-bit codes collide rarely).
     """
     reqs = authorized(requests, profiles, "issue_letter")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at",
         B.integer(v, "student_id").alias("student_id"),
@@ -536,7 +536,7 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     edit, as does a reminder preference outside the allowed values.
     """
     reqs = authorized(requests, profiles, "update_profile")
-    v = F.col("v")
+    v = "v"
     allowed = F.array(*[F.lit(c) for c in schemas.SELF_EDITABLE_PROFILE_COLUMNS])
     denied = F.size(F.array_except(F.json_object_keys(F.col("body")), allowed)) > 0
     editable = list(schemas.SELF_EDITABLE_PROFILE_COLUMNS)
@@ -586,7 +586,7 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
 def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
     """Admin role changes and staff block/unblock requests, by profile id from the path."""
     reqs = authorized(requests, profiles, "set_role", "set_blocked")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at", F.col("target_id").alias("id"),
         F.when(F.col("action") == "set_role", B.text(v, "role")).alias("_role"),
@@ -626,7 +626,7 @@ def enroll_students(requests: DataFrame, profiles: DataFrame, enrollments: DataF
                     roadmaps: DataFrame) -> Outcome:
     """Client enrollments, once per student and roadmap; existing ones and repeats change nothing."""
     reqs = authorized(requests, profiles, "enroll")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "roadmap_id").alias("roadmap_id"),
@@ -654,7 +654,7 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
     The module's own roadmap is not checked.
     """
     reqs = authorized(requests, profiles, "set_module_status")
-    v = F.col("v")
+    v = "v"
     reqs = reqs.select(
         "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "roadmap_id").alias("roadmap_id"),
@@ -688,7 +688,7 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
 def mark_read(requests: DataFrame) -> Outcome:
     """Each student's read cursor: ``seen_at`` of the student's last request by seq."""
     reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
-    reqs = reqs.select("seq", "action", "actor_id", B.integer(F.col("v"), "seen_at").alias("_ms"))
+    reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
     ok, bad = _split(reqs, _first_failure((F.col("_ms").isNull(), "bad seen_at")))
     cursors = ok.groupBy(F.col("actor_id").alias("student_id")).agg(
         F.timestamp_millis(F.max_by("_ms", "seq")).alias("seen_at")

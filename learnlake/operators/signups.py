@@ -21,7 +21,7 @@ PROFILE_DEFAULTS = {
 
 def signup_rows(auth_users: DataFrame, profiles: DataFrame) -> DataFrame:
     """Signups that have no profile yet, with the name and phone from their metadata."""
-    meta = F.col("_meta")
+    meta = "_meta"
     new = auth_users.join(profiles.select("id"), "id", "left_anti").withColumn(
         "_meta", B.parse_once(F.col("raw_user_meta_data"))
     )
