@@ -36,14 +36,24 @@ def rounded_days(due: Column, as_of: Column) -> Column:
     return F.floor((diff + F.lit(_DAY_US // 2)) / F.lit(_DAY_US)).cast("bigint")
 
 
-def date_label(ts: Column) -> Column:
-    """'19 Jan 2024'."""
-    return F.date_format(ts, "dd MMM yyyy")
+def _in_zone(ts: Column, zone: str | None) -> Column:
+    # labels read the wall time in ``zone``; the session zone is UTC
+    return ts if zone in (None, "UTC") else F.from_utc_timestamp(ts, zone)
 
 
-def datetime_label(ts: Column) -> Column:
+def date_label(ts: Column, zone: str | None = None) -> Column:
+    """'19 Jan 2024' (in ``zone``, a region id such as 'Asia/Kolkata'; UTC by default)."""
+    return F.date_format(_in_zone(ts, zone), "dd MMM yyyy")
+
+
+def datetime_label(ts: Column, zone: str | None = None) -> Column:
     """'19 Jan, 9:05'."""
-    return F.date_format(ts, "dd MMM, H:mm")
+    return F.date_format(_in_zone(ts, zone), "dd MMM, H:mm")
+
+
+def long_date_label(ts: Column, zone: str | None = None) -> Column:
+    """'19 January 2024', as certificates print it."""
+    return F.date_format(_in_zone(ts, zone), "dd MMMM yyyy")
 
 
 def due_label(due: Column, as_of: Column) -> Column:

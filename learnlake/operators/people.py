@@ -30,6 +30,22 @@ def student_directory(profiles: DataFrame, auth_users: DataFrame) -> DataFrame:
     return global_position(d, [F.asc("full_name"), F.asc("id")]).withColumn("position", F.col("position").cast("int"))
 
 
+def lookup(keys: DataFrame, key: str, table: DataFrame, table_key: str = "id") -> DataFrame:
+    """Bulk key lookup: each distinct key with its match count and a verdict.
+
+    ``single`` callers need exactly one match, ``maybe`` callers at most one:
+    verdict is 'one', 'none' or 'many'.  Matches are counted on the table side
+    first, so the join meets one row per key.
+    """
+    counts = table.groupBy(F.col(table_key).alias(key)).agg(F.count(F.lit(1)).alias("matches"))
+    out = keys.select(key).where(F.col(key).isNotNull()).distinct().join(counts, key, "left")
+    matches = F.coalesce(F.col("matches"), F.lit(0))
+    return out.select(
+        key, matches.cast("int").alias("matches"),
+        F.when(matches == 0, F.lit("none")).when(matches == 1, F.lit("one")).otherwise(F.lit("many")).alias("verdict"),
+    )
+
+
 def actor_lookup(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per distinct request actor: request count, whether a profile matches, its role and block flag.
 

@@ -57,3 +57,21 @@ def test_body_values_keep_their_json_types(spark):
 def test_path_target_id(spark):
     df = spark.createDataFrame([("/api/x/123/grade",), ("/rest/profiles?id=eq.42",), ("/api/xp",)], "p string")
     assert [r[0] for r in df.select(B.path_id(F.col("p"))).collect()] == [123, 42, None]
+
+
+def test_labels_in_a_zone(spark):
+    from learnlake.functions.time import date_label, datetime_label, long_date_label
+
+    df = spark.createDataFrame([("2024-01-19 20:00:00",)], "t string").select(F.col("t").cast("timestamp").alias("t"))
+    r = df.select(date_label(F.col("t")), date_label(F.col("t"), "Asia/Kolkata"),
+                  datetime_label(F.col("t"), "Asia/Kolkata"), long_date_label(F.col("t"))).first()
+    assert tuple(r) == ("19 Jan 2024", "20 Jan 2024", "20 Jan, 1:30", "19 January 2024")
+
+
+def test_lookup_counts_matches(spark):
+    from learnlake.operators.people import lookup
+
+    keys = spark.createDataFrame([(1,), (2,), (3,), (None,)], "k long")
+    table = spark.createDataFrame([(1,), (3,), (3,)], "id long")
+    got = {r.k: (r.matches, r.verdict) for r in lookup(keys, "k", table).collect()}
+    assert got == {1: (1, "one"), 2: (0, "none"), 3: (2, "many")}
