@@ -82,15 +82,20 @@ def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         t = schemas.table(name)
         key_text = F.concat_ws(",", *[F.col(k).cast("string") for k in t.key])
-        for c in t.not_null:
-            if c in df.columns:
-                parts.append(df.where(F.col(c).isNull()).select(
-                    F.lit(name).alias("table_name"), F.lit(f"not null {c}").alias("rule"),
-                    key_text.alias("key"), F.lit(None).cast("string").alias("detail")))
-        for c, allowed in t.enums.items():
-            parts.append(df.where(F.col(c).isNotNull() & ~F.col(c).isin(*allowed)).select(
-                F.lit(name).alias("table_name"), F.lit(f"enum {c}").alias("rule"),
-                key_text.alias("key"), F.col(c).cast("string").alias("detail")))
+        # every row-level rule of the table in one scan: an array of the row's violations
+        checks = [(F.col(c).isNull(), f"not null {c}", F.lit(None).cast("string"))
+                  for c in t.not_null if c in df.columns]
+        checks += [(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), f"enum {c}", F.col(c).cast("string"))
+                   for c, allowed in t.enums.items()]
+        if checks:
+            found = F.filter(
+                F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), detail.alias("detail")))
+                          for cond, rule, detail in checks]),
+                lambda x: x.isNotNull(),
+            )
+            parts.append(df.select(key_text.alias("key"), F.explode(found).alias("_v")).select(
+                F.lit(name).alias("table_name"), F.col("_v.rule").alias("rule"), "key",
+                F.col("_v.detail").alias("detail")))
         if name in schemas.AT_LEAST_ONCE:
             dup = df.groupBy(*t.key).agg(F.count_distinct(F.struct(*df.columns)).alias("_n")).where(F.col("_n") > 1)
             rule = "primary key (copies differ)"
