@@ -19,7 +19,7 @@ from learnlake.plans.publish import read_result, write_outcome
 from learnlake.session import scratch_path
 from learnlake.sources import requests as req
 from learnlake.sources.tables import Catalog, ingest_snapshot as _ingest_snapshot
-from learnlake.streaming import jobs
+from learnlake.streaming import cooldown, jobs
 
 
 def _publish(spark: SparkSession, name: str, outcome: changes.Outcome) -> DataFrame:
@@ -447,7 +447,5 @@ def notification_stream(spark, root, as_of=None):
 
 
 def scan_cooldown_stream(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS):
-    from learnlake.streaming.cooldown import scan_cooldown_stream as run
-
     state, ckpt = _stream_dirs(spark, "scan_cooldown_stream")
-    return run(spark, root, state, ckpt, cooldown_seconds, file_glob="api_requests.parquet")
+    return cooldown.scan_cooldown_stream(spark, root, state, ckpt, cooldown_seconds, file_glob="api_requests.parquet")
