@@ -5,19 +5,22 @@ Which scans survive depends on the accepted ones before them, so the rule is
 sequential per scanner.  It is split into independent pieces first: a scan
 that comes at least one cool-down after the previous scan of its scanner is
 always accepted (the last accepted scan is no later than that previous
-scan), so the chain restarts there.  Each run of scans between such gaps
-(a "burst") is decided on its own: bursts are hash-partitioned, sorted and
-walked once per partition in a Pandas pass, so a busy scanner is spread over
-as many tasks as it has bursts and no group is ever collected whole.
+scan), so the chain restarts there.  Burst starts are found on a global range
+sort of all scans, so no scanner is ever sorted in a single task, and each
+run of scans between starts (a "burst") is then decided on its own: bursts
+are hash-partitioned, sorted and walked once per partition in an
+Arrow-batched Pandas pass.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.session import ensure_checkpoint_dir
+
 COOLDOWN_SECONDS = 1.5
 
 
@@ -28,16 +31,80 @@ def scanner_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def burst_starts(scans: DataFrame, cooldown_us: int) -> DataFrame:
+    """(seq, device_id, t_us, burst): each scan with the start time of its burst.
+
+    A burst starts at a scanner's first scan and at every scan one cool-down
+    or more after the scanner's previous scan.  Scans are range-sorted by
+    (device, time, seq) over all tasks, so a busy scanner is spread over many
+    sorted partitions; the sorted frame is checkpointed to fix the partition
+    bounds.  Each partition finds its own starts, and a row before the first
+    start of its partition takes its burst from the partitions before it,
+    carried along a table with one row per partition.
+    """
+    spark = scans.sparkSession
+    ensure_checkpoint_dir(spark)
+    ordered = (
+        scans.orderBy("device_id", "t_us", "seq")
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+
+    def local(batches):
+        prev_dev, prev_t, last_start = None, None, None
+        first = True
+        for pdf in batches:
+            dev = pdf["device_id"].to_numpy()
+            t = pdf["t_us"].to_numpy()
+            start = np.zeros(len(t), dtype=object)
+            local_start = np.empty(len(t), dtype=object)
+            for i in range(len(t)):
+                if first:
+                    start[i] = None  # decided from the previous partition
+                    first = False
+                else:
+                    start[i] = bool(dev[i] != prev_dev or t[i] - prev_t >= cooldown_us)
+                    if start[i]:
+                        last_start = int(t[i])
+                local_start[i] = last_start
+                prev_dev, prev_t = dev[i], t[i]
+            yield pdf.assign(_start=pd.array(list(start), dtype="boolean"),
+                             _local_start=pd.array(list(local_start), dtype="Int64"))
+
+    marked = ordered.mapInPandas(
+        local, schema="seq long, device_id string, t_us long, _pid int, _start boolean, _local_start long"
+    )
+    ends = ordered.groupBy("_pid").agg(
+        F.min_by(F.struct("device_id", "t_us"), F.struct("device_id", "t_us", "seq")).alias("first"),
+        F.max_by(F.struct("device_id", "t_us"), F.struct("device_id", "t_us", "seq")).alias("last"),
+    )
+    last_starts = marked.where(F.col("_start")).groupBy("_pid").agg(
+        F.max_by(F.struct("device_id", "t_us"), F.struct("t_us", "seq")).alias("last_start")
+    )
+    # one row per sorted partition: carried through in partition order
+    summary = sorted(ends.join(last_starts, "_pid", "left").collect(), key=lambda r: r["_pid"])
+    carry_rows = []
+    prev_last, burst = None, None  # burst: (device, start time) open at the end of the previous partition
+    for r in summary:
+        fd, ft = r["first"]["device_id"], r["first"]["t_us"]
+        first_is_start = prev_last is None or prev_last[0] != fd or ft - prev_last[1] >= cooldown_us
+        carry = ft if first_is_start else burst[1]
+        carry_rows.append((r["_pid"], bool(first_is_start), int(carry)))
+        burst = (r["last_start"]["device_id"], r["last_start"]["t_us"]) if r["last_start"] is not None else (fd, carry)
+        prev_last = (r["last"]["device_id"], r["last"]["t_us"])
+    carries = spark.createDataFrame(carry_rows, "_pid int, _first_start boolean, _carry long")
+    return marked.join(F.broadcast(carries), "_pid").select(
+        "seq", "device_id", "t_us", F.coalesce(F.col("_local_start"), F.col("_carry")).alias("burst")
+    )
+
+
 def scan_cooldown(scans: DataFrame, cooldown_seconds: float = COOLDOWN_SECONDS) -> DataFrame:
     """(seq, device_id, accepted) for scans with (seq, device_id, received_at)."""
     cooldown_us = int(round(cooldown_seconds * 1_000_000))
     s = scans.where(F.col("device_id").isNotNull()).select(
         "seq", "device_id", F.unix_micros("received_at").alias("t_us")
     )
-    w = Window.partitionBy("device_id").orderBy("t_us", "seq")
-    gap = F.col("t_us") - F.lag("t_us").over(w)
-    s = s.withColumn("_starts", F.when(gap.isNull() | (gap >= cooldown_us), 1).otherwise(0))
-    s = s.withColumn("burst", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    s = burst_starts(s, cooldown_us)
 
     # defined here so that it travels to the Python workers by value
     def decide(batches):

@@ -250,3 +250,27 @@ def test_console_letter_code(spark):
     df = spark.createDataFrame([(ts("2024-01-01 00:00:00"),)], "t timestamp")
     (code,) = df.select(changes.console_letter_code("RL-", F.col("t"))).first()
     assert code == "RL-" + np.base_repr(1704067200000, 36)
+
+
+def test_scanner_cooldown_matches_a_plain_loop_with_a_hot_scanner(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for seq in range(1, 4001):
+        # scanner 'hot' sends most scans, in bursts a fraction of a second apart
+        dev = "hot" if rng.random() < 0.7 else rng.choice(["a", "b", "c"])
+        rows.append((seq, dev, base + dt.timedelta(milliseconds=rng.randrange(0, 3_600_000))))
+    scans = spark.createDataFrame(rows, "seq long, device_id string, received_at timestamp").repartition(7)
+    for cooldown in (0.5, 1.5, 30.0):
+        want = {}
+        for dev in {r[1] for r in rows}:
+            until = None
+            for seq, _, at in sorted((r for r in rows if r[1] == dev), key=lambda r: (r[2], r[0])):
+                ok = until is None or at >= until
+                want[seq] = ok
+                if ok:
+                    until = at + dt.timedelta(seconds=cooldown)
+        got = {r.seq: r.accepted for r in scanning.scan_cooldown(scans, cooldown).collect()}
+        assert got == want
