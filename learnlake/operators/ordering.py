@@ -63,11 +63,9 @@ def group_position(df: DataFrame, group: list[str], order: list[Column], name: s
     return out.select(*df.columns, name)
 
 
-def small_position(df: DataFrame, order: list[Column], name: str = "position",
-                   partition: list | None = None) -> DataFrame:
-    """Row number in a window; for catalog-sized inputs or per-key partitions."""
-    w = Window.orderBy(*order) if not partition else Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+def small_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Row number in one window: only for inputs of bounded size (catalogs, top-k rows)."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def score_ranks(scores: DataFrame, score: str, rank: str = "rank") -> DataFrame:
