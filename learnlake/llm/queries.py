@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.llm import decontamination, language, mixing, quality, resharding, similarity
+from learnlake.llm import decontamination, host_rules, language, mixing, quality, repeats, resharding, similarity, token_counts, warc
 from learnlake.llm.sampling import remainder
+from learnlake.session import scratch_path
 
 SHARDS = 24
 OLD_SHARDS = 16
@@ -61,3 +64,30 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     placed = resharding.reshard(documents, old, OLD_SHARDS, SHARDS)
     return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
                          "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rule failures of every document and of the host it came from."""
+    judged = host_rules.judge(_table(spark, root, "documents"), keep=["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "host_rate")
+
+
+def document_tokens(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Tokens of every document; the model defaults to the one in the folder ``TOKENIZER_DIR``."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, root, "documents"), model_file, keep=["doc_id"])
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages, written to web archives in the shared folder and read back."""
+    path = scratch_path(spark, "warc")
+    warc.archives(warc.mark_revisits(_table(spark, root, "pages"))).write.parquet(path)
+    return warc.read_archives(spark.read.parquet(path), ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"])
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"), "spans")

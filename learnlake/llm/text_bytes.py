@@ -127,6 +127,10 @@ class StretchHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._prefix[ends] - self._prefix[starts]) * self._down[starts])
 
+    def raw(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A faster hash of ``width`` bytes from each start; only its high bits are well mixed."""
+        return (self._prefix[starts + width] - self._prefix[starts]) * self._down[starts]
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all output bits (a one-to-one map of uint64)."""
