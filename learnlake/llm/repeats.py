@@ -44,7 +44,7 @@ TRIGGER, TRIGGER_BITS = 8, 5
 KEY = 40
 BLOCK_BYTES = 2 << 20
 # Text that one sorting task looks after.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 24 << 20
 
 DEAD, SETTLED, SPOKESMAN, OPEN = 0, 1, 2, 3
 

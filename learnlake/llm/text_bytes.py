@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,22 +104,24 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _BASE_INVERSE):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.cumprod(powers, dtype=np.uint64))
-    return out[0], out[1]
+_powers_up_to_now: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the multiplier and of its inverse, at least ``size`` of each; a worker keeps them."""
+    if len(_powers_up_to_now[0]) < size:
+        for k, base in enumerate((_BASE, _BASE_INVERSE)):
+            powers = np.full(-(-size // (1 << 18)) << 18, base, np.uint64)
+            powers[0] = 1
+            _powers_up_to_now[k] = np.cumprod(powers, dtype=np.uint64)
+    return _powers_up_to_now
 
 
 class StretchHash:
     """64-bit hashes of arbitrary stretches of a byte array, from prefix sums modulo 2^64."""
 
     def __init__(self, data: np.ndarray):
-        size = max(CHUNK_BYTES, len(data)) + 1
-        up, self._down = _powers(1 << (size - 1).bit_length())
+        up, self._down = _powers(len(data) + 1)
         self._prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64, out=self._prefix[1:])
 
