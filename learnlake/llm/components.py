@@ -15,7 +15,7 @@ def _point(edges: DataFrame, larger_only: bool) -> DataFrame:
         both = both.unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     # dealt out anew, so that both sides of the join are plain exchanges and Spark can split a hub with many edges
-    joined = both.join(least.repartition(), "u")
+    joined = both.join(least.hint("rebalance"), "u")
     if larger_only:
         moved = joined.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     else:
