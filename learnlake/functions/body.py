@@ -23,11 +23,17 @@ def _path(key: str) -> str:
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of a body that is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(body)
-    return F.when(
-        body.rlike(ONE_OBJECT) & F.schema_of_variant(v).startswith("OBJECT"), v
-    )
+    """VARIANT of a body that is exactly one JSON object, else NULL.
+
+    The parser ignores what follows a value, so the body is parsed as the only
+    element of an array; as the value of an object it shows brackets that
+    would close that array early.  An object with a repeated key is unusable.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    v = F.try_variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & keyed.isNotNull()
+    return F.when(body.rlike(ONE_OBJECT) & alone & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def parse_once(body: Column) -> Column:
@@ -49,8 +55,7 @@ def body_problem(body: Column) -> Column:
     return (
         F.when(body.isNull(), F.lit("null body"))
         .when(v.isNull(), F.lit("malformed"))
-        .when(~(body.rlike(ONE_OBJECT) & F.schema_of_variant(v).startswith("OBJECT")),
-              F.lit("not an object"))
+        .when(parse_body(body).isNull(), F.lit("not an object"))
     )
 
 

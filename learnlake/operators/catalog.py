@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.functions import body as B
 from learnlake.functions.time import as_of_lit
 from learnlake.operators.ordering import global_position, small_position
+from learnlake.sources.requests import of_action
 
 # Largest catalog side, by the optimizer's size estimate, that is shipped to every task.
 # The estimate comes from file sizes and only shrinks through filters and projections,
@@ -33,14 +35,17 @@ def broadcast_checked(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def per_student(students: DataFrame, catalog: DataFrame) -> DataFrame:
+def per_student(students: DataFrame, catalog: DataFrame, *sources: DataFrame) -> DataFrame:
     """Every pair of a student and a catalog row.
 
     Boards that list each catalog row for each student are this size by
-    definition.  The catalog side is broadcast after its size check, so the
-    student side streams through without a shuffle.
+    definition.  The catalog side is broadcast, so the student side streams
+    through without a shuffle.  The size check looks at the ``sources`` that
+    the catalog was joined from: a join's own estimate is their product, which
+    would turn a small catalog down.
     """
-    return students.crossJoin(broadcast_checked(catalog))
+    small = all(estimated_bytes(table) <= BROADCAST_BYTES for table in sources or [catalog])
+    return students.crossJoin(F.broadcast(catalog) if small else catalog)
 
 
 def visible_roadmaps(roadmaps: DataFrame) -> DataFrame:
@@ -164,36 +169,33 @@ def generate_modules(roadmaps: DataFrame, existing: DataFrame | None = None) ->
     )
 
 
-def import_catalog(rows: DataFrame, roadmaps: DataFrame, as_of=None, kind: str = "assignments") -> DataFrame:
-    """Bulk catalog import keyed by roadmap slug, with times relative to the load time.
+def import_rows(requests: DataFrame) -> DataFrame:
+    """The lines of bulk imports in a log of staff requests; missing offsets give no time."""
+    rows = of_action(requests, "import_row").where(F.col("v").isNotNull())
+    return rows.select("seq", "received_at", *[B.text("v", k).alias(k) for k in ("kind", "slug", "title")],
+                       *[B.integer("v", k).alias(k) for k in ("day_offset", "hour_offset")])
 
-    ``rows`` carries ``slug``, ``title`` and ``offset_days`` (and optional
-    ``offset_hours``).  The slug resolves to a roadmap id; unknown slugs add
-    nothing.  Times are ``as_of`` plus the offset.  Ids come from a hash of
-    slug, kind and title, so a rerun of the same file yields the same rows.
-    """
-    load = as_of_lit(as_of)
-    ids = broadcast_checked(roadmaps.select(F.col("id").alias("roadmap_id"), "slug"))
-    hours = F.coalesce(F.col("offset_hours"), F.lit(0)) if "offset_hours" in rows.columns else F.lit(0)
-    at = load + F.make_dt_interval(F.col("offset_days").cast("int"), hours.cast("int"))
-    return rows.join(ids, "slug", "inner").select(
-        F.xxhash64(F.lit(kind), "slug", "title").alias("id"),
-        "roadmap_id",
-        "slug",
-        "title",
-        at.alias("scheduled_at"),
-        load.alias("created_at"),
-    )
 
+def import_catalog(rows: DataFrame, roadmaps: DataFrame, as_of=None) -> DataFrame:
+    """New catalog rows from import lines, keyed by roadmap slug, with times relative to the load time.
 
-def import_roadmaps(rows: DataFrame, roadmaps: DataFrame, as_of=None) -> DataFrame:
-    """New roadmaps from an import file; slugs that already exist are skipped."""
+    A roadmap line adds its slug unless it is stored; of several the first
+    counts.  Other lines belong to a stored or imported roadmap of exactly
+    that slug; with an unknown slug they add nothing.  A line with neither
+    offset has no time.  Ids are hashes of the line's ``seq``, so a rerun
+    yields the same rows and equal lines stay apart.
+    """
     load = as_of_lit(as_of)
-    return rows.join(roadmaps.select("slug"), "slug", "left_anti").select(
-        F.xxhash64(F.lit("roadmap"), "slug").alias("id"),
-        "slug",
-        "title",
-        F.coalesce(F.col("total_modules"), F.lit(0)).cast("int").alias("total_modules"),
-        F.lit(True).alias("published"),
-        load.alias("created_at"),
-    )
+    new_id = F.xxhash64(F.lit("import"), "seq")
+    stored = roadmaps.select(F.col("id").alias("roadmap_id"), "slug")
+    added = (rows.where((F.col("kind") == "roadmap") & F.col("slug").isNotNull()).groupBy("slug")
+             .agg(F.min_by(F.struct("seq", "title"), "seq").alias("line")).select("slug", "line.*")
+             .join(broadcast_checked(stored), "slug", "left_anti").withColumn("roadmap_id", new_id))
+    hours = F.coalesce("day_offset", F.lit(0)) * 24 + F.coalesce("hour_offset", F.lit(0))
+    near = F.when(F.coalesce("day_offset", "hour_offset").isNotNull() & (F.abs(hours) < 24 * 36500), hours)
+    at = load + F.make_dt_interval(hours=near.cast("int"))
+    children = rows.where(F.col("kind").isin("assignment", "assessment", "session", "content")).join(
+        stored.unionByName(added.select("roadmap_id", "slug")), "slug")
+    return added.select(F.col("roadmap_id").alias("id"), F.lit("roadmap").alias("kind"), F.lit(None).cast("bigint").alias("roadmap_id"),
+                        "slug", "title", F.lit(None).cast("timestamp").alias("scheduled_at"), load.alias("created_at")).unionByName(
+        children.select(new_id.alias("id"), "kind", "roadmap_id", "slug", "title", at.alias("scheduled_at"), load.alias("created_at")))

@@ -17,6 +17,8 @@ active user costs one row per map task in the shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +144,8 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
 def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: DataFrame) -> Outcome:
     """Grades by submission id (from the path); the last accepted grade wins.
 
-    Every accepted request, regrades included, may award XP: an integer
+    A null score is taken on the console, where it clears the score, and
+    rejected elsewhere.  Every accepted request, regrades included, may award XP: an integer
     ``xp_award`` > 0 on the api channel, or any non-zero one on the console.
     """
     reqs = authorized(requests, profiles, "grade_submission")
@@ -153,15 +156,17 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
         B.number(v, "score").alias("_score"),
         B.text(v, "feedback").alias("feedback"),
         B.integer(v, "xp_award").alias("xp_award"),
+        (B.is_null(v, "score") & (F.col("channel") == "console")).alias("_cleared"),
     )
     owners = submissions.select("id", "student_id")
     j = reqs.join(owners, "id", "left")
     ok, bad = _split(j, _first_failure(
         (F.col("student_id").isNull(), "unknown submission"),
         (~F.col("_score_present"), "missing score"),
-        (F.col("_score").isNull() | F.col("_score").cast(schemas.MONEY).isNull(), "score not a number"),
+        (F.col("_score").try_cast(schemas.MONEY).isNull() & ~F.col("_cleared"), "score not a number"),
+        (F.col("xp_award").isNotNull() & F.col("xp_award").try_cast("int").isNull(), "xp_award out of range"),
     ))
-    ok = ok.withColumn("score", F.col("_score").cast(schemas.MONEY))
+    ok = ok.withColumn("score", F.col("_score").try_cast(schemas.MONEY))
     last = ok.groupBy("id").agg(F.max_by(F.struct("score", "feedback", "received_at"), "seq").alias("_g"))
     cur = submissions.alias("c")
     merged = cur.join(last, "id", "inner").select(
@@ -177,7 +182,7 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
     xp = ok.where(F.col("xp_award").isNotNull() & award).select(
         new_id(F.lit("grade-xp"), "seq").alias("id"),
         "student_id",
-        F.col("xp_award").cast("int").alias("amount"),
+        F.col("xp_award").try_cast("int").alias("amount"),
         F.when(api, F.concat(F.lit("Assignment graded (score "), plain_number(F.col("score")), F.lit(")")))
         .otherwise(F.lit("Assignment graded")).alias("reason"),
         F.col("received_at").alias("created_at"),
@@ -405,10 +410,10 @@ def payment_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok, bad = _split(parsed, _first_failure(
         (F.col("v").isNull(), "bad body"),
         (F.col("student_id").isNull(), "missing student"),
-        (F.col("_amount").isNull() | F.col("_amount").cast(schemas.MONEY).isNull(), "bad amount"),
+        (F.col("_amount").try_cast(schemas.MONEY).isNull(), "bad amount"),
         (F.col("_amount") == 0, "zero amount"),
     ))
-    ok = ok.withColumn("amount", F.col("_amount").cast(schemas.MONEY)).withColumn(
+    ok = ok.withColumn("amount", F.col("_amount").try_cast(schemas.MONEY)).withColumn(
         "billed_on", F.to_date(F.col("received_at"))
     )
     return ok, bad
@@ -530,8 +535,8 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     """Self-service profile edits that pass ownership and column rules.
 
     Present text values overwrite and missing keys keep.  An explicit null
-    writes NULL only for the phone; elsewhere (the columns are NOT NULL) it
-    keeps the stored value.  A phone that another profile holds rejects the
+    clears the phone; on any other column, which are all NOT NULL, it rejects
+    the edit.  A phone that another profile holds rejects the
     edit, as does a reminder preference outside the allowed values.
     """
     reqs = authorized(requests, profiles, "update_profile")
@@ -539,8 +544,9 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     allowed = F.array(*[F.lit(c) for c in schemas.SELF_EDITABLE_PROFILE_COLUMNS])
     denied = F.size(F.array_except(F.json_object_keys(F.col("body")), allowed)) > 0
     editable = list(schemas.SELF_EDITABLE_PROFILE_COLUMNS)
+    nulled = reduce(or_, [B.is_null(v, c) for c in editable if c != "phone"])
     cols = [F.col("seq"), F.col("action"), F.col("received_at"), F.col("actor_id"), F.col("target_id").alias("id"),
-            denied.alias("_denied"), B.present(v, "reminder_pref").alias("_pref_present")]
+            denied.alias("_denied"), nulled.alias("_nulled"), B.present(v, "reminder_pref").alias("_pref_present")]
     for c in editable:
         writes = B.text(v, c).isNotNull()
         if c == "phone":
@@ -558,6 +564,7 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     ok, bad = _split(j, _first_failure(
         (F.col("id").isNull() | (F.col("id") != F.col("actor_id")), "not owner"),
         (F.col("_denied"), "column not allowed"),
+        (F.col("_nulled"), "null not allowed"),
         (F.col("_pref_present") & ~F.coalesce(F.col("_v_reminder_pref").isin(*schemas.REMINDER_PREFS), F.lit(False)),
          "bad reminder_pref"),
         (F.coalesce(taken, F.lit(False)), "phone taken"),
@@ -684,11 +691,15 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
     )
 
 
+# 9999-12-31, the last day that timestamps hold, in ms since 1970.
+LAST_MILLIS = 253_402_214_400_000
+
+
 def mark_read(requests: DataFrame) -> Outcome:
     """Each student's read cursor: ``seen_at`` of the student's last request by seq."""
     reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
     reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
-    ok, bad = _split(reqs, _first_failure((F.col("_ms").isNull(), "bad seen_at")))
+    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.abs("_ms") <= LAST_MILLIS, F.lit(False)), "bad seen_at")))
     cursors = ok.groupBy(F.col("actor_id").alias("student_id")).agg(
         F.timestamp_millis(F.max_by("_ms", "seq")).alias("seen_at")
     )
@@ -697,6 +708,21 @@ def mark_read(requests: DataFrame) -> Outcome:
 
 # ---------------------------------------------------------------- assessments
 
+def result_requests(requests: DataFrame, profiles: DataFrame, assessments: DataFrame) -> DataFrame:
+    """The ``record_results`` batch in a log of staff requests: results by unblocked staff for known
+    assessments and people.  A score that isn't a number counts as missing; only the api awards XP."""
+    reqs = authorized(requests, profiles, "record_result")
+    score = B.number("v", "score")
+    batch = reqs.select(
+        "seq", "received_at", F.col("target_id").alias("assessment_id"), B.integer("v", "student_id").alias("student_id"),
+        (score.isNotNull() | B.is_null("v", "score")).alias("score_present"), score.alias("score"),
+        F.when(F.col("channel") == "api", B.integer("v", "xp_award")).alias("xp_award"),
+    )
+    people = profiles.select(F.col("id").alias("student_id"))
+    return batch.join(broadcast_checked(_ids(assessments, "assessment_id")), "assessment_id", "left_semi").join(
+        people, "student_id", "left_semi")
+
+
 def record_results(results: DataFrame, batch: DataFrame, path: str = "api") -> Outcome:
     """Assessment results as upserts on (assessment, student); the last attempt wins.
 
@@ -708,6 +734,8 @@ def record_results(results: DataFrame, batch: DataFrame, path: str = "api") -> O
     ok, bad = _split(batch.withColumn("action", F.lit("record_result")), _first_failure(
         (F.col("student_id").isNull(), "missing student"),
         (~F.coalesce(F.col("score_present"), F.lit(False)), "missing score"),
+        (F.col("score").isNotNull() & F.col("score").try_cast(schemas.MONEY).isNull(), "score out of range"),
+        (F.col("xp_award").isNotNull() & F.col("xp_award").try_cast("int").isNull(), "xp_award out of range"),
     ))
     last = ok.groupBy("assessment_id", "student_id").agg(
         F.max_by(F.struct("score", "received_at"), "seq").alias("_r")
@@ -717,14 +745,14 @@ def record_results(results: DataFrame, batch: DataFrame, path: str = "api") -> O
         F.coalesce(F.col("c.id"), new_id(F.lit("result"), "assessment_id", "student_id")).alias("id"),
         "assessment_id", "student_id",
         F.lit("attempted").alias("status"),
-        F.col("_r.score").cast(schemas.MONEY).alias("score"),
+        F.col("_r.score").try_cast(schemas.MONEY).alias("score"),
         F.col("_r.received_at").alias("attempted_at"),
     )
     appends = {}
     if path == "api":
         appends["xp_events"] = ok.where(F.col("xp_award") > 0).select(
             new_id(F.lit("result-xp"), "seq").alias("id"), "student_id",
-            F.col("xp_award").cast("int").alias("amount"),
+            F.col("xp_award").try_cast("int").alias("amount"),
             F.concat(F.lit("Assessment result recorded (score "),
                      F.coalesce(plain_number(F.col("score")), F.lit("null")), F.lit(")")).alias("reason"),
             F.col("received_at").alias("created_at"),

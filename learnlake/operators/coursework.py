@@ -98,7 +98,7 @@ def assignment_board(profiles: DataFrame, assignments: DataFrame, submissions: D
         "assignment_id", "student_id", F.col("status").alias("_status"),
         F.col("score").alias("_score"), F.col("feedback").alias("_feedback"), "submitted_at",
     )
-    board = per_student(students, cat).join(subs, ["student_id", "assignment_id"], "left")
+    board = per_student(students, cat, assignments, roadmaps).join(subs, ["student_id", "assignment_id"], "left")
     status = F.coalesce(F.col("_status"), F.lit("pending"))
     graded = status == "graded"
     score_text = F.coalesce(plain_number(F.col("_score")), F.lit(DASH))
@@ -134,7 +134,7 @@ def assessment_board(profiles: DataFrame, assessments: DataFrame, results: DataF
     students = students_only(profiles).select(F.col("id").alias("student_id"))
     res = results.select("assessment_id", "student_id", F.col("status").alias("_status"),
                          F.col("score").alias("_score"), "attempted_at")
-    board = per_student(students, cat).join(res, ["student_id", "assessment_id"], "left")
+    board = per_student(students, cat, assessments, roadmaps).join(res, ["student_id", "assessment_id"], "left")
     attempted = F.coalesce(F.col("_status") == "attempted", F.lit(False))
     when_at = F.coalesce(F.col("attempted_at"), F.col("scheduled_at"))
     return board.select(
@@ -205,3 +205,30 @@ def up_next(profiles: DataFrame, sessions: DataFrame, assignments: DataFrame, su
         F.col("title").alias("assignment_title"),
         F.when(F.col("assignment_id").isNotNull(), due_label(F.col("due_at"), ts)).alias("due_label"),
     )
+
+
+def _mean_pct(work: DataFrame, catalog: DataFrame, key: str, maximum: str, done: str, name: str) -> DataFrame:
+    """Per roadmap: the mean percentage of the finished work, and how much waits for grading."""
+    items = catalog.where(F.col("roadmap_id").isNotNull()).select(F.col("id").alias(key), "roadmap_id", F.col(maximum).alias("_max"))
+    pct = F.when((F.col("status") == done) & (F.col("_max") > 0), F.col("score").cast("double") * 100 / F.col("_max").cast("double"))
+    return work.join(broadcast_checked(items), key).groupBy("roadmap_id").agg(
+        F.avg(pct).alias(name), F.count(F.when(F.col("status") == "submitted", 1)).alias("awaiting_grading"))
+
+
+def course_report(roadmaps: DataFrame, enrollments: DataFrame, module_progress: DataFrame, assignments: DataFrame,
+                  submissions: DataFrame, assessments: DataFrame, results: DataFrame, letters: DataFrame) -> DataFrame:
+    """Per roadmap: enrollments and their progress, mean results, open grading and certified students.
+
+    Roadmaps without activity are listed too, with counts of 0 and NULL means.
+    """
+    pct = F.col("progress_pct")
+    reach = roadmap_progress(enrollments, roadmaps, module_progress).groupBy("roadmap_id").agg(
+        F.count("*").alias("enrolled"), F.avg(pct).alias("avg_progress_pct"), F.count(F.when(pct >= 100, 1)).alias("completed"))
+    graded = _mean_pct(submissions, assignments, "assignment_id", "max_score", "graded", "avg_assignment_pct")
+    tested = _mean_pct(results, assessments, "assessment_id", "total_marks", "attempted", "avg_assessment_pct").drop("awaiting_grading")
+    certified = letters.select("roadmap_id", "student_id").distinct().groupBy("roadmap_id").agg(F.count("student_id").alias("certified"))
+    out = roadmaps.select(F.col("id").alias("roadmap_id"))
+    for part in (reach, graded, tested, certified):
+        out = out.join(part, "roadmap_id", "left")
+    return out.fillna(0, ["enrolled", "completed", "awaiting_grading", "certified"]).select(
+        "roadmap_id", "enrolled", "avg_progress_pct", "completed", "awaiting_grading", "avg_assignment_pct", "avg_assessment_pct", "certified")

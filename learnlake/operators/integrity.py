@@ -30,7 +30,7 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
     A table reached by two routes gets the union of both deletions.
     """
     present = set(tables)
-    deleted: dict[str, DataFrame] = {table: ids.select(F.col("id")).distinct()}
+    deleted: dict[str, DataFrame] = {table: tables[table].join(ids, "id", "left_semi").select("id")}
     nulls: dict[str, list] = {}
     queue = [table]
     while queue:

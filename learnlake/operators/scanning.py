@@ -79,7 +79,7 @@ def burst_starts(scans: DataFrame, cooldown_us: int) -> DataFrame:
         F.max_by(F.struct("device_id", "t_us"), F.struct("device_id", "t_us", "seq")).alias("last"),
     )
     last_starts = marked.where(F.col("_start")).groupBy("_pid").agg(
-        F.max_by(F.struct("device_id", "t_us"), F.struct("t_us", "seq")).alias("last_start")
+        F.max_by(F.struct("device_id", "t_us"), F.struct("device_id", "t_us", "seq")).alias("last_start")
     )
     # one row per sorted partition: carried through in partition order
     summary = sorted(ends.join(last_starts, "_pid", "left").collect(), key=lambda r: r["_pid"])

@@ -20,6 +20,8 @@ ok AS (
   SELECT * FROM t
   WHERE id IS NOT NULL AND id = actor_id AND NOT denied
     AND (NOT rp_any OR coalesce(rp IN ('Email + WhatsApp', 'Email only', 'Off'), false))
+    AND NOT coalesce(json_type(b, '$.full_name') = 'NULL' OR json_type(b, '$.preferred_language') = 'NULL'
+                     OR json_type(b, '$.time_zone') = 'NULL', false)
     AND NOT (coalesce(ph_p, false) AND ph IS NOT NULL
              AND EXISTS (SELECT 1 FROM profiles o WHERE o.phone = t.ph AND o.id <> t.id))),
 agg AS (

@@ -103,6 +103,8 @@ def export_student_home(spark: SparkSession, tables_root: str, out_path: str | N
     """Build the documents and, with ``out_path``, write them as JSON lines."""
     docs = student_home_documents(Catalog(spark, tables_root), as_of)
     if out_path is not None:
-        docs.write.mode("errorifexists").option("ignoreNullFields", False).json(out_path)
-        return spark.read.schema("student_id bigint, document string").json(out_path)
+        # the document itself is the line; it names its student
+        docs.select("document").write.mode("errorifexists").text(out_path)
+        lines = spark.read.text(out_path)
+        return lines.select(F.get_json_object("value", "$.student_id").cast("bigint").alias("student_id"), F.col("value").alias("document"))
     return docs

@@ -449,3 +449,32 @@ def notification_stream(spark, root, as_of=None):
 def scan_cooldown_stream(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS):
     state, ckpt = _stream_dirs(spark, "scan_cooldown_stream")
     return cooldown.scan_cooldown_stream(spark, root, state, ckpt, cooldown_seconds, file_glob="api_requests.parquet")
+
+
+# ---------------------------------------------------------------- courses and their staff log
+
+def course_report(spark, root):
+    c = _cat(spark, root)
+    return coursework.course_report(c.roadmaps, c.enrollments, c.module_progress, c.assignments, c.assignment_submissions,
+                                    c.assessments, c.assessment_results, c.recognition_letters)
+
+
+def assessment_board(spark, root):
+    c = _cat(spark, root)
+    return coursework.assessment_board(c.profiles, c.assessments, c.assessment_results, c.roadmaps)
+
+
+def record_results(spark, root):
+    c = _cat(spark, root)
+    batch = changes.result_requests(c.staff_requests, c.profiles, c.assessments)
+    return _publish(spark, "record_results", changes.record_results(c.assessment_results, batch))
+
+
+def content_library(spark, root):
+    c = _cat(spark, root)
+    return catalog.content_library(c.content_items, c.roadmaps)
+
+
+def import_catalog(spark, root, as_of=None):
+    c = _cat(spark, root)
+    return catalog.import_catalog(catalog.import_rows(c.staff_requests), c.roadmaps, as_of)

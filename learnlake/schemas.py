@@ -214,6 +214,38 @@ _register(Table(
     enums={"channel": CHANNELS},
 ))
 
+_register(Table(
+    "assessments",
+    (("id", ID, False), ("roadmap_id", ID, True), ("title", TEXT, False), ("total_marks", MONEY, False),
+     ("scheduled_at", TS, True), ("published", BOOL, False), ("created_at", TS, False)),
+    foreign=(ForeignKey("roadmap_id", "roadmaps", CASCADE),),
+))
+
+_register(Table(
+    "assessment_results",
+    (("id", ID, False), ("assessment_id", ID, False), ("student_id", ID, False), ("status", TEXT, False),
+     ("score", MONEY, True), ("attempted_at", TS, True)),
+    unique=(("assessment_id", "student_id"),),
+    foreign=(ForeignKey("assessment_id", "assessments", CASCADE), ForeignKey("student_id", "profiles", CASCADE)),
+    enums={"status": ("not_attempted", "attempted")},
+))
+
+_register(Table(
+    "content_items",
+    (("id", ID, False), ("roadmap_id", ID, True), ("title", TEXT, False), ("type", TEXT, False),
+     ("duration_minutes", INT, True), ("page_count", INT, True), ("url", TEXT, True), ("published", BOOL, False),
+     ("created_at", TS, False)),
+    foreign=(ForeignKey("roadmap_id", "roadmaps", SET_NULL),),
+    enums={"type": ("video", "pdf", "doc")},
+))
+
+_register(Table(
+    "staff_requests",
+    (("seq", ID, False), ("received_at", TS, False), ("actor_id", ID, True), ("channel", TEXT, False),
+     ("action", TEXT, False), ("path", TEXT, False), ("body", TEXT, True)),
+    key=("seq",),
+))
+
 # The tables delivered as raw files, in load order.
 RAW_TABLES = (
     "profiles", "auth_users", "roadmaps", "assignments", "live_sessions", "enrollments",

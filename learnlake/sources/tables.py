@@ -23,15 +23,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Compare the file's own schema (footer only, no data read) with the registry."""
-    declared = schemas.table(name).schema
-    stored = spark.read.parquet(path).schema
-    want = [(f.name, f.dataType) for f in declared.fields]
-    got = [(f.name, f.dataType) for f in stored.fields]
-    if sorted(want) != sorted(got):
-        missing = sorted(set(want) - set(got))
-        extra = sorted(set(got) - set(want))
-        raise SchemaMismatch(f"{name} at {path}: missing {missing}, unexpected {extra}")
+    """Compare the schema of every file of a table (footers only, no data read) with the registry."""
+    want = {(f.name, f.dataType.simpleString()) for f in schemas.table(name).schema.fields}
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    for file in files if len(files) > 1 else [path]:
+        stored = whole if file == path else spark.read.parquet(file)
+        got = {(f.name, f.dataType.simpleString()) for f in stored.schema.fields}
+        if want != got:
+            raise SchemaMismatch(f"{name} at {file}: missing {sorted(want - got)}, unexpected {sorted(got - want)}")
 
 
 def load_table(spark: SparkSession, root: str, name: str, columns=None, strict: bool = False) -> DataFrame:

@@ -39,7 +39,8 @@ def scan_cooldown_stream(spark: SparkSession, source: str, state_root: str, chec
     # defined here so that it travels to the Python workers by value
     def decide(key, batches, state):
         until = state.get[0] if state.exists else None
-        for pdf in batches:
+        # a busy scanner's scans come in several Arrow batches, which are in no order between them
+        for pdf in [pd.concat(list(batches))]:
             pdf = pdf.sort_values(["t_us", "seq"], kind="mergesort")
             t = pdf["t_us"].to_numpy()
             accepted = np.zeros(len(t), dtype=bool)

@@ -14,7 +14,7 @@ from learnlake import schemas
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in schemas.RAW_TABLES:
+    for name in (*schemas.RAW_TABLES, "assessments", "assessment_results"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
