@@ -24,7 +24,7 @@ from learnlake.llm.text_bytes import Chunk, map_texts
 
 UNKNOWN = "und"
 # Documents to learn from.
-SAMPLE_SIZE = 4000
+SAMPLE_SIZE = 3000
 # A best language with a smaller share of the belief than this is ambiguous.
 SURE = 0.6
 

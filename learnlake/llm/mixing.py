@@ -27,7 +27,7 @@ from learnlake.llm.text_bytes import SPACE, Chunk, map_texts, per_text, runs
 from learnlake.session import ensure_checkpoint_dir
 
 # Labelled documents to learn from.
-SAMPLE_SIZE = 4000
+SAMPLE_SIZE = 3000
 STEPS = 40
 # Stop once every domain is this close to its target.
 TOLERANCE = 0.002
@@ -90,9 +90,12 @@ def mixing_rates(documents: DataFrame, model: DomainModel, targets: dict[str, fl
     budget = start.sum() if lowest < 1 else max(lowest * start[weight > 0] / weight[weight > 0])
     goal = weight * budget
     errors: list[list[float]] = []
+    loss = np.inf
     for _ in range(STEPS):
         error = (totals(_rate(errors, lowest)) - goal) / np.maximum(start, 1)
-        if np.abs(error * start).max() <= TOLERANCE * budget * max(weight.min(), 0.01):
+        last, loss = loss, float(np.square(error).sum())
+        # the lowest rate may keep a target out of reach: stop when steps no longer help
+        if np.abs(error * start).max() <= TOLERANCE * budget * max(weight.min(), 0.01) or loss > 0.98 * last:
             break
         errors.append(error.tolist())
     return (known if keep is None else slim).withColumn("rate", _rate(errors, lowest))

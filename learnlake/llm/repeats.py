@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from learnlake.llm.text_bytes import StretchHash, text_chunks
+from learnlake.llm.text_bytes import StretchHash, small_batches, text_chunks
 from learnlake.session import scratch_path
 
 LENGTH = 200
@@ -197,6 +197,7 @@ def _judged(asked: DataFrame, judge, width: int, path: str) -> DataFrame:
 def remove_repeats(documents: DataFrame, key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """For each row: its key, ``n_bytes``, the removed ``spans`` (begin, end) and the ``kept`` bytes."""
     spark = documents.sparkSession
+    small_batches(spark)
     folder = scratch_path(spark, "repeats")
     key_type = documents.schema[key].dataType
 

@@ -14,13 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 4096
+BATCH_ROWS = 1000
 
 # An odd multiplier has an inverse modulo 2^64, which lets a hash of any
 # stretch be read off two prefix sums.
@@ -153,12 +154,20 @@ def combine(values: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Spark hands rows to Python tasks in batches of a number, not a size; texts may be long, so keep it low."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def map_texts(documents: DataFrame, added: str, compute: Callable[[Chunk], list], keep: list[str] | None = None,
               chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The ``keep`` columns (all by default) of every row, with the columns ``added`` (DDL) that ``compute`` returns.
 
     A column of the input that has the name of an added one is replaced.
     """
+    small_batches(documents.sparkSession)
     new = StructType.fromDDL(added)
     taken = {name.lower() for name in new.names}
     kept = [name for name in (documents.columns if keep is None else keep) if name.lower() not in taken]
