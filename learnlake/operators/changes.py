@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from learnlake.functions import body as B
 from learnlake.functions.text import plain_number
 from learnlake.operators.access import authorized, unauthorized
 from learnlake.operators.catalog import broadcast_checked
+from learnlake.operators.claims import denied_claims
 from learnlake.operators.ordering import group_position
 from learnlake.session import ensure_checkpoint_dir
 from learnlake.sources.requests import of_action
@@ -231,8 +233,11 @@ def award_xp(requests: DataFrame, profiles: DataFrame) -> Outcome:
 
 # ---------------------------------------------------------------- sessions
 
-def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame) -> Outcome:
-    """One RSVP per session and student: the last accepted status wins, the first time is kept."""
+def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame, stored: DataFrame | None = None) -> Outcome:
+    """One RSVP per session and student: the last accepted status wins, the first time is kept.
+
+    With the ``stored`` RSVPs of earlier runs, the new table holds those too.
+    """
     reqs = authorized(requests, profiles, "rsvp")
     v = "v"
     reqs = reqs.select(
@@ -248,9 +253,15 @@ def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame)
     rsvps = ok.groupBy("session_id", "student_id").agg(
         F.max_by("status", "seq").alias("status"), F.min_by("received_at", "seq").alias("created_at")
     )
+    table = rsvps
+    if stored is not None:
+        known = stored.select("session_id", "student_id", F.col("created_at").alias("_first"))
+        rsvps = rsvps.join(known, ["session_id", "student_id"], "left").select(
+            "session_id", "student_id", "status", F.coalesce("_first", "created_at").alias("created_at"))
+        table = _replace_rows(stored, rsvps, ["session_id", "student_id"])
     return Outcome(
         result=rsvps,
-        tables={"session_rsvps": rsvps},
+        tables={"session_rsvps": table},
         rejects=_rejects([bad, unauthorized(requests, profiles, "rsvp")]),
     )
 
@@ -268,7 +279,10 @@ def patch_sessions(requests: DataFrame, profiles: DataFrame, sessions: DataFrame
     reqs = reqs.select(*cols)
     known = _ids(sessions, "id").withColumn("_known", F.lit(True))
     j = reqs.join(broadcast_checked(known), "id", "left")
-    ok, bad = _split(j, _first_failure((F.col("_known").isNull(), "unknown session")))
+    required = [c for c in schemas.table("live_sessions").not_null if c in patchable]
+    ok, bad = _split(j, _first_failure(
+        (F.col("_known").isNull(), "unknown session"),
+        *[(F.col(f"_p_{c}") & F.col(f"_v_{c}").isNull(), f"bad {c}") for c in required]))
     aggs = []
     for c in patchable:
         aggs.append(F.max(F.col(f"_p_{c}")).alias(f"_p_{c}"))
@@ -506,13 +520,13 @@ def letter_code(salt: str, key: Column, attempt: Column) -> Column:
     return F.concat(F.lit(LETTER_PREFIX), F.upper(F.substring(h, 1, 8)))
 
 
-def assign_codes(keys: DataFrame, existing: DataFrame, salt: str, max_rounds: int = 16) -> DataFrame:
-    """(seq, recognition_code) unique against ``existing`` codes and each other."""
+def assign_codes(keys: DataFrame, existing: DataFrame, salt: str) -> DataFrame:
+    """(seq, recognition_code) unique against ``existing`` codes and each other; fails once all codes are used up."""
     ensure_checkpoint_dir(keys.sparkSession)
     taken = existing.select("recognition_code")
     pending = keys.withColumn("_attempt", F.lit(0))
     done = None
-    for _ in range(max_rounds):
+    for attempt in count(1):
         cand = pending.withColumn("recognition_code", letter_code(salt, F.col("seq"), F.col("_attempt")))
         free = cand.join(taken, "recognition_code", "left_anti")
         # between new letters, the smallest seq keeps a shared code
@@ -525,8 +539,9 @@ def assign_codes(keys: DataFrame, existing: DataFrame, salt: str, max_rounds: in
         )
         if pending.limit(1).count() == 0:
             return done
+        if attempt % 16 == 0 and taken.distinct().count() >= 16**8:
+            raise RuntimeError("all letter codes are used up")
         pending = pending.checkpoint(eager=True)
-    raise RuntimeError("could not assign unique letter codes")
 
 
 # ---------------------------------------------------------------- profiles
@@ -536,8 +551,8 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
 
     Present text values overwrite and missing keys keep.  An explicit null
     clears the phone; on any other column, which are all NOT NULL, it rejects
-    the edit.  A phone that another profile holds rejects the
-    edit, as does a reminder preference outside the allowed values.
+    the edit, as does a reminder preference outside the allowed values.  So
+    does a phone that another profile holds at that moment, earlier edits included.
     """
     reqs = authorized(requests, profiles, "update_profile")
     v = "v"
@@ -554,21 +569,17 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
         cols.append(writes.alias(f"_p_{c}"))
         cols.append(B.text(v, c).alias(f"_v_{c}"))
     reqs = reqs.select(*cols)
-    phones = profiles.where(F.col("phone").isNotNull()).groupBy(F.col("phone").alias("_v_phone")).agg(
-        F.count(F.lit(1)).alias("_holders"), F.min("id").alias("_holder")
-    )
-    j = reqs.join(phones, "_v_phone", "left")
-    taken = F.col("_p_phone") & F.col("_v_phone").isNotNull() & (
-        (F.col("_holders") > 1) | (F.col("_holder") != F.col("id"))
-    )
-    ok, bad = _split(j, _first_failure(
+    fine, bad = _split(reqs, _first_failure(
         (F.col("id").isNull() | (F.col("id") != F.col("actor_id")), "not owner"),
         (F.col("_denied"), "column not allowed"),
         (F.col("_nulled"), "null not allowed"),
         (F.col("_pref_present") & ~F.coalesce(F.col("_v_reminder_pref").isin(*schemas.REMINDER_PREFS), F.lit(False)),
          "bad reminder_pref"),
-        (F.coalesce(taken, F.lit(False)), "phone taken"),
     ))
+    claims = fine.where("_p_phone").select("seq", F.col("id").alias("owner"), F.col("_v_phone").alias("value"))
+    denied = denied_claims(claims, profiles.select(F.col("id").alias("owner"), F.col("phone").alias("value")))
+    ok = fine.join(denied, "seq", "left_anti")
+    taken = fine.join(denied, "seq", "left_semi").withColumn("reason", F.lit("phone taken"))
     aggs = [F.max_by("received_at", "seq").alias("_updated_at")]
     for c in editable:
         aggs.append(F.max(F.col(f"_p_{c}")).alias(f"_p_{c}"))
@@ -585,7 +596,7 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     return Outcome(
         result=merged.select("id", *editable, "updated_at"),
         tables={"profiles": _replace_rows(profiles, merged, ["id"])},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "update_profile")]),
+        rejects=_rejects([bad, taken, unauthorized(requests, profiles, "update_profile")]),
     )
 
 
@@ -695,15 +706,19 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
 LAST_MILLIS = 253_402_214_400_000
 
 
-def mark_read(requests: DataFrame) -> Outcome:
-    """Each student's read cursor: ``seen_at`` of the student's last request by seq."""
+def mark_read(requests: DataFrame, stored: DataFrame | None = None) -> Outcome:
+    """Each student's read cursor: ``seen_at`` of the student's last request by seq.
+
+    Students without a new request keep their ``stored`` cursor.
+    """
     reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
     reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
     ok, bad = _split(reqs, _first_failure((~F.coalesce(F.abs("_ms") <= LAST_MILLIS, F.lit(False)), "bad seen_at")))
     cursors = ok.groupBy(F.col("actor_id").alias("student_id")).agg(
         F.timestamp_millis(F.max_by("_ms", "seq")).alias("seen_at")
     )
-    return Outcome(result=cursors, tables={"notification_cursors": cursors}, rejects=_rejects([bad]))
+    table = cursors if stored is None else _replace_rows(stored, cursors, ["student_id"])
+    return Outcome(result=cursors, tables={"notification_cursors": table}, rejects=_rejects([bad]))
 
 
 # ---------------------------------------------------------------- assessments

@@ -27,7 +27,8 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
 
     Returns (new tables, report) where the report has one row per given table:
     ``deleted`` rows removed and ``nulled`` rows whose reference became NULL.
-    A table reached by two routes gets the union of both deletions.
+    A table reached by two routes gets the union of both deletions.  Fails if
+    rows that stay refer to a deleted one by a key whose rule is "no action".
     """
     present = set(tables)
     deleted: dict[str, DataFrame] = {table: tables[table].join(ids, "id", "left_semi").select("id")}
@@ -46,6 +47,11 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
     new_tables = dict(tables)
     for name, gone in deleted.items():
         new_tables[name] = tables[name].join(gone, "id", "left_anti")
+    for parent, gone in deleted.items():
+        for child, fk in _children(parent, present):
+            if fk.on_delete == schemas.NO_ACTION and not new_tables[child].join(
+                    gone.select(F.col("id").alias(fk.column)), fk.column, "left_semi").isEmpty():
+                raise ValueError(f"{child}.{fk.column} still refers to deleted rows of {parent}")
     report_parts = []
     for name in tables:
         t = new_tables[name]
@@ -71,6 +77,26 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
     return new_tables, report
 
 
+def without_accounts(tables: dict[str, DataFrame], user_ids: DataFrame) -> dict[str, DataFrame]:
+    """The tables without the accounts ``user_ids`` (column ``id``) and the rows that belong to them.
+
+    Progress goes with its enrollment.  Rows that name no student stay.
+    """
+    gone = user_ids.select("id").distinct()
+    students = gone.withColumnRenamed("id", "student_id")
+    kept = {}
+    for name, table in tables.items():
+        if name in ("auth_users", "profiles"):
+            kept[name] = table.join(gone, "id", "left_anti")
+        elif name == "module_progress":
+            left = tables["enrollments"].join(students, "student_id", "left_semi").select(F.col("id").alias("enrollment_id"))
+            kept[name] = table.join(left, "enrollment_id", "left_anti")
+        else:
+            kept[name] = table.join(students, "student_id", "left_anti")
+        kept[name] = kept[name].select(table.columns)
+    return kept
+
+
 def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of NOT NULL, enum, primary key, unique key and foreign key rules.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.text import short_id
+from learnlake.operators.catalog import broadcast_checked
 
 
 def students_only(profiles: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def profile_summary(profiles: DataFrame, auth_users: DataFrame, enrollments: Dat
     from learnlake.operators.xp import xp_totals
 
     classes = (
-        enrollments.join(F.broadcast(roadmaps.select(F.col("id").alias("roadmap_id"))), "roadmap_id", "left_semi")
+        enrollments.join(broadcast_checked(roadmaps.select(F.col("id").alias("roadmap_id"))), "roadmap_id", "left_semi")
         .groupBy("student_id")
         .agg(F.count(F.lit(1)).alias("classes"))
     )

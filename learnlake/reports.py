@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake import schemas
-from learnlake.operators import access, catalog, changes, coursework, dashboard, feed, integrity, people, rosters
+from learnlake.operators import access, catalog, catalog_changes, changes, coursework, dashboard, feed, integrity, people, rosters
 from learnlake.operators import scanning, signups, xp
 from learnlake.plans import ledger, refresh, replay
-from learnlake.plans.publish import read_result, write_outcome
+from learnlake.plans.publish import mark_committed, read_result, write_outcome
 from learnlake.session import scratch_path
 from learnlake.sources import requests as req
 from learnlake.sources.tables import Catalog, ingest_snapshot as _ingest_snapshot
@@ -54,8 +54,8 @@ def roster_with_xp(spark, root):
     return xp.roster_with_xp(c.profiles, c.xp_events)
 
 
-def ingest_xp_feed(spark, root):
-    return ledger.ingest_xp_feed(_cat(spark, root).xp_events, scratch_path(spark, "xp_ledger"))
+def ingest_xp_feed(spark, root, out: str | None = None):
+    return ledger.ingest_xp_feed(_cat(spark, root).xp_events, out or scratch_path(spark, "xp_ledger"))
 
 
 # ---------------------------------------------------------------- dashboards
@@ -158,9 +158,27 @@ def delete_roadmap_cascade(spark, root, roadmap_ids: DataFrame | None = None):
     report.write.parquet(f"{out}/report")
     for n, df in new_tables.items():
         df.write.parquet(f"{out}/tables/{n}")
+    mark_committed(spark, out)
     return spark.read.parquet(f"{out}/report")
 
 
+def erase_accounts(spark, root, user_ids: DataFrame | None = None):
+    """Erase closed accounts (by default those of blocked profiles) from all stored tables; rows deleted and kept in each."""
+    c = _cat(spark, root)
+    names = ("auth_users", "profiles", "enrollments", "module_progress", "assignment_submissions", "assessment_results",
+             "xp_events", "subscriptions", "recognition_letters")
+    tables = {n: c.get(n) for n in names}
+    ids = user_ids if user_ids is not None else c.profiles.where("blocked").select("id")
+    out = scratch_path(spark, "erase_accounts")
+    report = []
+    for name, table in integrity.without_accounts(tables, ids).items():
+        table.write.parquet(f"{out}/tables/{name}")
+        kept = spark.read.parquet(f"{out}/tables/{name}").count()
+        report.append((name, tables[name].count() - kept, kept))
+    mark_committed(spark, out)
+    return spark.createDataFrame(report, "table_name string, deleted bigint, kept bigint")
+
+
 def validate_constraints(spark, root):
     c = _cat(spark, root)
     names = ("profiles", "auth_users", "roadmaps", "assignments", "live_sessions", "enrollments", "module_progress",
@@ -225,13 +243,14 @@ def rsvp_roster(spark, root):
     return rosters.rsvp_roster(rsvps, c.profiles)
 
 
-def mark_attendance(spark, root):
+def mark_attendance(spark, root, stored: DataFrame | None = None):
     c = _cat(spark, root)
     out = scratch_path(spark, "mark_attendance")
     # one pass over the scans; the attendance table is then cut from the written outcomes
-    rosters.scan_outcomes(c.api_requests, c.profiles, c.live_sessions).write.parquet(f"{out}/scans")
+    rosters.scan_outcomes(c.api_requests, c.profiles, c.live_sessions, stored).write.parquet(f"{out}/scans")
     scans = spark.read.parquet(f"{out}/scans")
-    rosters.attendance_from_outcomes(scans).write.parquet(f"{out}/tables/attendance")
+    rosters.attendance_from_outcomes(scans, stored).write.parquet(f"{out}/tables/attendance")
+    mark_committed(spark, out)
     return scans.select("seq", "session_id", "student_id", "outcome")
 
 
@@ -299,9 +318,9 @@ def award_xp(spark, root):
     return _publish(spark, "award_xp", changes.award_xp(c.api_requests, c.profiles))
 
 
-def upsert_rsvps(spark, root):
+def upsert_rsvps(spark, root, stored: DataFrame | None = None):
     c = _cat(spark, root)
-    return _publish(spark, "upsert_rsvps", changes.upsert_rsvps(c.api_requests, c.profiles, c.live_sessions))
+    return _publish(spark, "upsert_rsvps", changes.upsert_rsvps(c.api_requests, c.profiles, c.live_sessions, stored))
 
 
 def patch_sessions(spark, root):
@@ -357,8 +376,8 @@ def set_module_status(spark, root):
                                                                           c.enrollments, c.module_progress))
 
 
-def mark_read(spark, root):
-    return _publish(spark, "mark_read", changes.mark_read(_cat(spark, root).api_requests))
+def mark_read(spark, root, stored: DataFrame | None = None):
+    return _publish(spark, "mark_read", changes.mark_read(_cat(spark, root).api_requests, stored))
 
 
 def signup_provisioning(spark, root):
@@ -399,8 +418,8 @@ def new_notifications(spark, root, as_of=None, previous=None):
 
 # ---------------------------------------------------------------- published snapshots
 
-def nightly_student_refresh(spark, root, as_of=None):
-    return refresh.nightly_student_refresh(spark, root, scratch_path(spark, "student_pages"), as_of)
+def nightly_student_refresh(spark, root, as_of=None, out: str | None = None):
+    return refresh.nightly_student_refresh(spark, root, out or scratch_path(spark, "student_pages"), as_of)
 
 
 def export_student_home(spark, root, as_of=None):
@@ -409,45 +428,46 @@ def export_student_home(spark, root, as_of=None):
 
 # ---------------------------------------------------------------- streams over the table folder
 
-def _stream_dirs(spark, name):
-    base = scratch_path(spark, name)
+def _stream_dirs(spark, name, out):
+    """State and progress of a stream: below ``out`` to go on where an earlier run stopped, else in a new folder."""
+    base = out.rstrip("/") if out else scratch_path(spark, name)
     return f"{base}/state", f"{base}/checkpoint"
 
 
-def live_leaderboard(spark, root):
-    state, ckpt = _stream_dirs(spark, "live_leaderboard")
+def live_leaderboard(spark, root, out: str | None = None):
+    state, ckpt = _stream_dirs(spark, "live_leaderboard", out)
     return jobs.live_leaderboard(spark, root, _cat(spark, root).profiles, state, ckpt, file_glob="xp_events.parquet")
 
 
-def payment_stream(spark, root):
-    state, ckpt = _stream_dirs(spark, "payment_stream")
+def payment_stream(spark, root, out: str | None = None):
+    state, ckpt = _stream_dirs(spark, "payment_stream", out)
     return jobs.payment_stream(spark, root, _cat(spark, root).subscriptions, state, ckpt,
                                file_glob="api_requests.parquet")
 
 
-def signup_stream(spark, root):
+def signup_stream(spark, root, out: str | None = None):
     c = _cat(spark, root)
-    state, ckpt = _stream_dirs(spark, "signup_stream")
+    state, ckpt = _stream_dirs(spark, "signup_stream", out)
     return jobs.signup_stream(spark, root, c.profiles, c.subscriptions, state, ckpt, file_glob="auth_users.parquet")
 
 
-def checkin_stream(spark, root):
+def checkin_stream(spark, root, out: str | None = None):
     c = _cat(spark, root)
-    state, ckpt = _stream_dirs(spark, "checkin_stream")
+    state, ckpt = _stream_dirs(spark, "checkin_stream", out)
     return jobs.checkin_stream(spark, root, c.profiles, c.live_sessions, state, ckpt,
                                file_glob="api_requests.parquet")
 
 
-def notification_stream(spark, root, as_of=None):
-    state, ckpt = _stream_dirs(spark, "notification_stream")
+def notification_stream(spark, root, as_of=None, out: str | None = None):
+    c = _cat(spark, root)
+    state, ckpt = _stream_dirs(spark, "notification_stream", out)
     return jobs.notification_stream(spark, root, root, state, ckpt, as_of,
-                                    assignments_glob="assignments.parquet", sessions_glob="live_sessions.parquet")
+                                    assignments_glob="assignments.parquet", sessions_glob="live_sessions.parquet",
+                                    profiles=c.profiles, requests=c.api_requests)
 
 
-
-
-def scan_cooldown_stream(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS):
-    state, ckpt = _stream_dirs(spark, "scan_cooldown_stream")
+def scan_cooldown_stream(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS, out: str | None = None):
+    state, ckpt = _stream_dirs(spark, "scan_cooldown_stream", out)
     return cooldown.scan_cooldown_stream(spark, root, state, ckpt, cooldown_seconds, file_glob="api_requests.parquet")
 
 
@@ -470,6 +490,12 @@ def record_results(spark, root):
     return _publish(spark, "record_results", changes.record_results(c.assessment_results, batch))
 
 
+def apply_catalog_changes(spark, root):
+    c = _cat(spark, root)
+    return _publish(spark, "apply_catalog_changes", catalog_changes.apply_catalog_changes(
+        c.staff_requests, c.profiles, c.roadmaps, c.assessments, c.content_items))
+
+
 def content_library(spark, root):
     c = _cat(spark, root)
     return catalog.content_library(c.content_items, c.roadmaps)

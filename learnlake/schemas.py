@@ -115,7 +115,8 @@ _register(Table(
     (("id", ID, False), ("student_id", ID, False), ("roadmap_id", ID, False),
      ("enrolled_at", TS, False), ("last_module_id", ID, True)),
     unique=(("student_id", "roadmap_id"),),
-    foreign=(ForeignKey("student_id", "profiles", CASCADE), ForeignKey("roadmap_id", "roadmaps", CASCADE)),
+    foreign=(ForeignKey("student_id", "profiles", CASCADE), ForeignKey("roadmap_id", "roadmaps", CASCADE),
+             ForeignKey("last_module_id", "roadmap_modules", NO_ACTION)),
 ))
 
 _register(Table(
@@ -123,7 +124,7 @@ _register(Table(
     (("id", ID, False), ("enrollment_id", ID, False), ("module_id", ID, False),
      ("status", TEXT, False), ("updated_at", TS, False)),
     unique=(("enrollment_id", "module_id"),),
-    foreign=(ForeignKey("enrollment_id", "enrollments", CASCADE),),
+    foreign=(ForeignKey("enrollment_id", "enrollments", CASCADE), ForeignKey("module_id", "roadmap_modules", CASCADE)),
     enums={"status": MODULE_STATUSES},
 ))
 
@@ -133,7 +134,7 @@ _register(Table(
      ("description", TEXT, False), ("due_at", TS, True), ("max_score", MONEY, False),
      ("published", BOOL, False), ("created_at", TS, False), ("attachment_url", TEXT, True),
      ("attachment_name", TEXT, True)),
-    foreign=(ForeignKey("roadmap_id", "roadmaps", CASCADE),),
+    foreign=(ForeignKey("roadmap_id", "roadmaps", CASCADE), ForeignKey("module_id", "roadmap_modules", SET_NULL)),
 ))
 
 _register(Table(
@@ -274,6 +275,9 @@ DEFAULTS = {
     "module_progress": {"status": "not_started", "updated_at": "now"},
     "assignments": {"description": "", "max_score": 100, "published": True, "created_at": "now"},
     "assignment_submissions": {"status": "pending"},
+    "assessments": {"total_marks": 100, "published": True, "created_at": "now"},
+    "assessment_results": {"status": "not_attempted"},
+    "content_items": {"published": True, "created_at": "now"},
     "xp_events": {"reason": "", "created_at": "now"},
     "live_sessions": {"instructor_name": "", "created_at": "now"},
     "session_rsvps": {"status": "interested", "created_at": "now"},
@@ -288,4 +292,6 @@ REQUIRED_ON_CREATE = {
     "roadmap_modules": ("roadmap_id", "position", "title"),
     "assignments": ("title",),
     "live_sessions": ("title", "starts_at"),
+    "assessments": ("title",),
+    "content_items": ("title", "type"),
 }
