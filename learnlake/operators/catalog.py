@@ -35,17 +35,26 @@ def broadcast_checked(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
-def per_student(students: DataFrame, catalog: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Every pair of a student and a catalog row.
+def per_student(students: DataFrame, catalog: DataFrame, key: str, facts: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Every pair of a student and a catalog row, with the student's ``facts`` about that row (NULLs without any).
 
     Boards that list each catalog row for each student are this size by
-    definition.  The catalog side is broadcast, so the student side streams
-    through without a shuffle.  The size check looks at the ``sources`` that
-    the catalog was joined from: a join's own estimate is their product, which
-    would turn a small catalog down.
+    definition, so the pairs are the last thing to be made and are never
+    shuffled: each student's facts are gathered in a map by ``key``, at most as
+    large as the catalog, before the broadcast catalog is laid against the
+    students.  The size check looks at the ``sources`` that the catalog was
+    joined from: a join's own estimate is their product, which would turn a
+    small catalog down.
     """
+    columns = [c for c in facts.columns if c not in ("student_id", key)]
     small = all(estimated_bytes(table) <= BROADCAST_BYTES for table in sources or [catalog])
-    return students.crossJoin(F.broadcast(catalog) if small else catalog)
+    mine = (facts.where(F.col(key).isNotNull()).repartition("student_id")
+            .groupBy("student_id", key).agg(F.collect_list(F.struct(*columns)).alias("_facts"))
+            .groupBy("student_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "_facts"))).alias("_by_key")))
+    pairs = students.join(mine, "student_id", "left").crossJoin(F.broadcast(catalog) if small else catalog)
+    listed = [*students.columns, *catalog.columns]
+    return pairs.select(*listed, F.explode_outer(F.try_element_at("_by_key", F.col(key))).alias("_fact")).select(
+        *listed, *[F.col("_fact")[c].alias(c) for c in columns])
 
 
 def visible_roadmaps(roadmaps: DataFrame) -> DataFrame:

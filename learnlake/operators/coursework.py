@@ -2,10 +2,8 @@
 
 Boards that show each catalog row to each student are student x catalog by
 definition.  The catalog side is filtered, titled and numbered while it is
-still small, then broadcast (after a size check) against the student side,
-so the large side is never shuffled for the pairing.  Facts (submissions,
-enrollments, progress) are reduced to one row per pair key before they meet
-the board.
+still small; each student's facts (submissions, enrollments, progress) are
+gathered before the student meets the catalog, so pairs are never shuffled.
 """
 
 from __future__ import annotations
@@ -67,7 +65,7 @@ def roadmap_catalog(profiles: DataFrame, roadmaps: DataFrame, enrollments: DataF
         .agg(F.sum(F.coalesce("completed_modules", F.lit(0))).cast("int").alias("completed_modules"))
         .withColumn("enrolled", F.lit(True))
     )
-    board = per_student(students, cat).join(enrolled, ["student_id", "roadmap_id"], "left")
+    board = per_student(students, cat, "roadmap_id", enrolled, roadmaps)
     enrolled_flag = F.coalesce(F.col("enrolled"), F.lit(False))
     completed = F.coalesce(F.col("completed_modules"), F.lit(0)).cast("int")
     return board.select(
@@ -98,7 +96,7 @@ def assignment_board(profiles: DataFrame, assignments: DataFrame, submissions: D
         "assignment_id", "student_id", F.col("status").alias("_status"),
         F.col("score").alias("_score"), F.col("feedback").alias("_feedback"), "submitted_at",
     )
-    board = per_student(students, cat, assignments, roadmaps).join(subs, ["student_id", "assignment_id"], "left")
+    board = per_student(students, cat, "assignment_id", subs, assignments, roadmaps)
     status = F.coalesce(F.col("_status"), F.lit("pending"))
     graded = status == "graded"
     score_text = F.coalesce(plain_number(F.col("_score")), F.lit(DASH))
@@ -134,7 +132,7 @@ def assessment_board(profiles: DataFrame, assessments: DataFrame, results: DataF
     students = students_only(profiles).select(F.col("id").alias("student_id"))
     res = results.select("assessment_id", "student_id", F.col("status").alias("_status"),
                          F.col("score").alias("_score"), "attempted_at")
-    board = per_student(students, cat, assessments, roadmaps).join(res, ["student_id", "assessment_id"], "left")
+    board = per_student(students, cat, "assessment_id", res, assessments, roadmaps)
     attempted = F.coalesce(F.col("_status") == "attempted", F.lit(False))
     when_at = F.coalesce(F.col("attempted_at"), F.col("scheduled_at"))
     return board.select(
@@ -161,9 +159,8 @@ def open_assignments(profiles: DataFrame, assignments: DataFrame, submissions: D
     """
     cat = assignments.where(F.col("published")).select(F.col("id").alias("assignment_id"), "title", "due_at")
     students = students_only(profiles).select(F.col("id").alias("student_id"))
-    return per_student(students, cat).join(
-        finished_submissions(submissions), ["assignment_id", "student_id"], "left_anti"
-    ).select("student_id", "assignment_id", "title", "due_at")
+    finished = finished_submissions(submissions).distinct().withColumn("_finished", F.lit(True))
+    return per_student(students, cat, "assignment_id", finished, assignments).where(F.col("_finished").isNull()).select("student_id", "assignment_id", "title", "due_at")
 
 
 def up_next(profiles: DataFrame, sessions: DataFrame, assignments: DataFrame, submissions: DataFrame,
