@@ -56,9 +56,26 @@ def verdict_columns(action: Column) -> tuple[Column, Column]:
     return status, reason
 
 
-def with_verdict(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``status`` and ``reason`` to each request (left join on the actor)."""
+def with_verdict(requests: DataFrame, profiles: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Add ``status`` and ``reason`` to each request (left join on the actor); judged requests keep theirs.
+
+    With ``changes`` of access (seq, id, role, blocked; NULL: as before), each
+    request meets its actor as the changes before it left them.
+    """
+    if {"status", "reason"} <= set(requests.columns):
+        return requests
     joined = requests.join(_actor_profiles(profiles), "actor_id", "left")
+    if changes is not None:
+        # one row a changed profile, with the few changes that staff made to it
+        past = changes.groupBy(F.col("id").alias("actor_id")).agg(
+            F.sort_array(F.collect_list(F.struct("seq", "role", "blocked"))).alias("_past"))
+
+        def then(name: str) -> Column:
+            earlier = F.filter("_past", lambda x: (x["seq"] < F.col("seq")) & x[name].isNotNull())
+            return F.coalesce(F.try_element_at(earlier, F.lit(-1))[name], F.col(f"_actor_{name}"))
+
+        joined = joined.join(past, "actor_id", "left").withColumns(
+            {"_actor_role": then("role"), "_actor_blocked": then("blocked")}).drop("_past")
     status, reason = verdict_columns(F.col("action"))
     return joined.withColumn("status", status).withColumn("reason", reason).drop(
         "_actor_role", "_actor_blocked", "_actor_known"

@@ -17,7 +17,7 @@ from learnlake.functions.text import safe_name
 from learnlake.functions.time import as_of_lit
 from learnlake.operators.access import STAFF_ROLES
 from learnlake.operators.catalog import broadcast_checked
-from learnlake.operators.changes import Outcome, _first_failure, _rejects, _replace_rows, _split, _typed, new_id
+from learnlake.operators.changes import Outcome, _first_failure, _rejects, replace_rows, _split, _typed, new_id
 from learnlake.operators.claims import denied_claims
 from learnlake.session import ensure_checkpoint_dir
 from learnlake.sources.requests import of_action
@@ -102,7 +102,7 @@ def patch_rows(requests: DataFrame, table: DataFrame, name: str) -> Outcome:
     merged = table.alias("c").join(patch, "id", "inner").select(
         "id", *[F.when(F.col(f"_p_{c}"), F.col(f"_v_{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in columns]
     )
-    return Outcome(result=merged, tables={name: _replace_rows(table, merged, ["id"])}, rejects=_rejects([bad]))
+    return Outcome(result=merged, tables={name: replace_rows(table, merged, ["id"])}, rejects=_rejects([bad]))
 
 
 # The table that each staff action changes.

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from learnlake import schemas
 from learnlake.functions import body as B
 from learnlake.functions.text import plain_number
-from learnlake.operators.access import authorized, unauthorized
+from learnlake.operators.access import authorized, unauthorized, with_verdict
 from learnlake.operators.catalog import broadcast_checked
 from learnlake.operators.claims import denied_claims
 from learnlake.operators.ordering import group_position
@@ -37,6 +37,8 @@ from learnlake.sources.requests import of_action
 DEFAULT_DIRECTOR = "Programme Director"
 DEFAULT_CURRENCY = "INR"
 LETTER_PREFIX = "RL-"
+# A seq below that of every request.
+BEFORE_ALL = -(1 << 63)
 
 
 @dataclass
@@ -78,7 +80,7 @@ def new_id(*parts: Column | str) -> Column:
     return F.xxhash64(*cols)
 
 
-def _replace_rows(table: DataFrame, updated: DataFrame, key: list[str]) -> DataFrame:
+def replace_rows(table: DataFrame, updated: DataFrame, key: list[str]) -> DataFrame:
     """``table`` with the rows of ``updated`` replacing those of the same key (and new keys added)."""
     cols = table.columns
     return table.join(updated.select(*key), key, "left_anti").unionByName(updated.select(*cols))
@@ -86,14 +88,16 @@ def _replace_rows(table: DataFrame, updated: DataFrame, key: list[str]) -> DataF
 
 # ---------------------------------------------------------------- submissions
 
-def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: DataFrame,
-                       assignments: DataFrame, path: str = "client") -> Outcome:
+def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: DataFrame, assignments: DataFrame,
+                       path: str = "client", first_grades: DataFrame | None = None) -> Outcome:
     """Submissions as upserts on (assignment, student).
 
     Accepted: status 'submitted', submitted_at = received_at, content as sent
     (a missing note clears it), file_url as sent when present, else kept.
     Score, feedback and graded_at are kept.  On the client path graded work
     is refused; the api path resubmits it (back to 'submitted', old score kept).
+    ``first_grades`` (assignment_id, student_id, seq) are grades of the same
+    batch: later submissions meet graded work.
     """
     reqs = authorized(requests, profiles, "submit_assignment")
     v = "v"
@@ -106,8 +110,11 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     )
     known = _ids(assignments, "assignment_id").withColumn("_known", F.lit(True))
     graded = submissions.where(F.col("status") == "graded").select(
-        "assignment_id", "student_id", F.lit(True).alias("_graded")
+        "assignment_id", "student_id", F.lit(BEFORE_ALL).alias("_graded")
     )
+    if first_grades is not None:
+        graded = graded.unionByName(first_grades.withColumnRenamed("seq", "_graded")).groupBy(
+            "assignment_id", "student_id").agg(F.min("_graded").alias("_graded"))
     j = reqs.join(broadcast_checked(known), "assignment_id", "left").join(
         graded, ["assignment_id", "student_id"], "left"
     )
@@ -115,7 +122,7 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     has_file = F.col("file_url").isNotNull()
     ok, bad = _split(j, _first_failure(
         (F.col("_known").isNull(), "unknown assignment"),
-        (F.col("_graded").isNotNull() & F.lit(path == "client"), "graded"),
+        ((F.col("_graded") < F.col("seq")) & F.lit(path == "client"), "graded"),
         (~has_content & ~has_file, "empty submission"),
     ))
     last = ok.groupBy("assignment_id", "student_id").agg(
@@ -138,18 +145,13 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     result = merged.select("assignment_id", "student_id", "status", "content", "file_url", "submitted_at", "score")
     return Outcome(
         result=result,
-        tables={"assignment_submissions": _replace_rows(submissions, merged, ["assignment_id", "student_id"])},
+        tables={"assignment_submissions": replace_rows(submissions, merged, ["assignment_id", "student_id"])},
         rejects=_rejects([bad, unauthorized(requests, profiles, "submit_assignment")]),
     )
 
 
-def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: DataFrame) -> Outcome:
-    """Grades by submission id (from the path); the last accepted grade wins.
-
-    A null score is taken on the console, where it clears the score, and
-    rejected elsewhere.  Every accepted request, regrades included, may award XP: an integer
-    ``xp_award`` > 0 on the api channel, or any non-zero one on the console.
-    """
+def checked_grades(requests: DataFrame, profiles: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted grades with the submission's assignment and student, rejected ones)."""
     reqs = authorized(requests, profiles, "grade_submission")
     v = "v"
     reqs = reqs.select(
@@ -160,7 +162,7 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
         B.integer(v, "xp_award").alias("xp_award"),
         (B.is_null(v, "score") & (F.col("channel") == "console")).alias("_cleared"),
     )
-    owners = submissions.select("id", "student_id")
+    owners = submissions.select("id", "assignment_id", "student_id")
     j = reqs.join(owners, "id", "left")
     ok, bad = _split(j, _first_failure(
         (F.col("student_id").isNull(), "unknown submission"),
@@ -168,7 +170,17 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
         (F.col("_score").try_cast(schemas.MONEY).isNull() & ~F.col("_cleared"), "score not a number"),
         (F.col("xp_award").isNotNull() & F.col("xp_award").try_cast("int").isNull(), "xp_award out of range"),
     ))
-    ok = ok.withColumn("score", F.col("_score").try_cast(schemas.MONEY))
+    return ok.withColumn("score", F.col("_score").try_cast(schemas.MONEY)), bad
+
+
+def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: DataFrame) -> Outcome:
+    """Grades by submission id (from the path); the last accepted grade wins.
+
+    A null score is taken on the console, where it clears the score, and
+    rejected elsewhere.  Every accepted request, regrades included, may award XP: an integer
+    ``xp_award`` > 0 on the api channel, or any non-zero one on the console.
+    """
+    ok, bad = checked_grades(requests, profiles, submissions)
     last = ok.groupBy("id").agg(F.max_by(F.struct("score", "feedback", "received_at"), "seq").alias("_g"))
     cur = submissions.alias("c")
     merged = cur.join(last, "id", "inner").select(
@@ -191,7 +203,7 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
     )
     return Outcome(
         result=merged.select(F.col("id").alias("submission_id"), "status", "score", "feedback", "graded_at"),
-        tables={"assignment_submissions": _replace_rows(submissions, merged, ["id"])},
+        tables={"assignment_submissions": replace_rows(submissions, merged, ["id"])},
         appends={"xp_events": xp},
         rejects=_rejects([bad, unauthorized(requests, profiles, "grade_submission")]),
     )
@@ -258,7 +270,7 @@ def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame,
         known = stored.select("session_id", "student_id", F.col("created_at").alias("_first"))
         rsvps = rsvps.join(known, ["session_id", "student_id"], "left").select(
             "session_id", "student_id", "status", F.coalesce("_first", "created_at").alias("created_at"))
-        table = _replace_rows(stored, rsvps, ["session_id", "student_id"])
+        table = replace_rows(stored, rsvps, ["session_id", "student_id"])
     return Outcome(
         result=rsvps,
         tables={"session_rsvps": table},
@@ -294,7 +306,7 @@ def patch_sessions(requests: DataFrame, profiles: DataFrame, sessions: DataFrame
     )
     return Outcome(
         result=merged.select(F.col("id").alias("session_id"), "meeting_url", "recording_url"),
-        tables={"live_sessions": _replace_rows(sessions, merged, ["id"])},
+        tables={"live_sessions": replace_rows(sessions, merged, ["id"])},
         rejects=_rejects([bad, unauthorized(requests, profiles, "patch_session")]),
     )
 
@@ -355,7 +367,7 @@ def create_assignments(requests: DataFrame, profiles: DataFrame, roadmaps: DataF
 
 # ---------------------------------------------------------------- subscriptions and payments
 
-def _plan_changes(reqs: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def plan_changes(reqs: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Merge accepted plan changes (student_id, seq, plan, status, _renews_present, renews_at)
     into the stored rows; one row per touched student, final state."""
     last = reqs.groupBy("student_id").agg(
@@ -374,12 +386,8 @@ def _plan_changes(reqs: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def set_subscriptions(requests: DataFrame, profiles: DataFrame, subscriptions: DataFrame) -> Outcome:
-    """Staff plan changes by student (from the path) as keyed partial updates.
-
-    An omitted status resets to 'active'; an omitted renewal date is kept and
-    an explicit null clears it.  A student without a row gets one.
-    """
+def staff_plans(requests: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) plan changes that staff ask for."""
     reqs = authorized(requests, profiles, "set_subscription")
     v = "v"
     status_present = B.present(v, "status")
@@ -391,15 +399,24 @@ def set_subscriptions(requests: DataFrame, profiles: DataFrame, subscriptions: D
         B.present(v, "renews_at").alias("_renews_present"),
         B.date(v, "renews_at").alias("renews_at"),
     )
-    ok, bad = _split(reqs, _first_failure(
+    return _split(reqs, _first_failure(
         (F.col("student_id").isNull(), "missing student"),
         (~F.coalesce(F.col("plan").isin(*schemas.PLANS), F.lit(False)), "bad plan"),
         (~F.coalesce(F.col("status").isin(*schemas.SUBSCRIPTION_STATUSES), F.lit(False)), "bad status"),
     ))
-    merged = _plan_changes(ok, subscriptions)
+
+
+def set_subscriptions(requests: DataFrame, profiles: DataFrame, subscriptions: DataFrame) -> Outcome:
+    """Staff plan changes by student (from the path) as keyed partial updates.
+
+    An omitted status resets to 'active'; an omitted renewal date is kept and
+    an explicit null clears it.  A student without a row gets one.
+    """
+    ok, bad = staff_plans(requests, profiles)
+    merged = plan_changes(ok, subscriptions)
     return Outcome(
         result=merged.select("student_id", "plan", "status", "renews_at"),
-        tables={"subscriptions": _replace_rows(subscriptions, merged, ["student_id"])},
+        tables={"subscriptions": replace_rows(subscriptions, merged, ["student_id"])},
         rejects=_rejects([bad, unauthorized(requests, profiles, "set_subscription")]),
     )
 
@@ -433,6 +450,16 @@ def payment_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
+def paid_plans(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(plan changes, failed ones) that accepted payments ask for."""
+    with_plan = payments.where(F.col("_plan_present"))
+    good_plan = F.coalesce(F.col("plan").isin(*schemas.PLANS), F.lit(False))
+    changes = with_plan.where(good_plan).select(
+        "seq", "received_at", "student_id", "plan", F.lit("active").alias("status"), "_renews_present", "renews_at"
+    )
+    return changes, with_plan.where(~good_plan).select("seq", "action", F.lit("bad plan").alias("reason"))
+
+
 def apply_payments(requests: DataFrame, subscriptions: DataFrame) -> Outcome:
     """Bill every accepted payment; a payment naming 'free' or 'pro' also activates that plan.
 
@@ -441,16 +468,11 @@ def apply_payments(requests: DataFrame, subscriptions: DataFrame) -> Outcome:
     """
     ok, bad = payment_rows(requests)
     bills = ok.select("seq", "student_id", "amount", "currency", "billed_on")
-    with_plan = ok.where(F.col("_plan_present"))
-    good_plan = F.coalesce(F.col("plan").isin(*schemas.PLANS), F.lit(False))
-    changes = with_plan.where(good_plan).select(
-        "seq", "received_at", "student_id", "plan", F.lit("active").alias("status"), "_renews_present", "renews_at"
-    )
-    failed = with_plan.where(~good_plan).select("seq", "action", F.lit("bad plan").alias("reason"))
-    merged = _plan_changes(changes, subscriptions)
+    changes, failed = paid_plans(ok)
+    merged = plan_changes(changes, subscriptions)
     return Outcome(
         result=bills,
-        tables={"subscriptions": _replace_rows(subscriptions, merged, ["student_id"])},
+        tables={"subscriptions": replace_rows(subscriptions, merged, ["student_id"])},
         appends={"billing_history": bills},
         rejects=_rejects([bad, failed]),
     )
@@ -595,27 +617,52 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     )
     return Outcome(
         result=merged.select("id", *editable, "updated_at"),
-        tables={"profiles": _replace_rows(profiles, merged, ["id"])},
+        tables={"profiles": replace_rows(profiles, merged, ["id"])},
         rejects=_rejects([bad, taken, unauthorized(requests, profiles, "update_profile")]),
     )
 
 
-def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
-    """Admin role changes and staff block/unblock requests, by profile id from the path."""
-    reqs = authorized(requests, profiles, "set_role", "set_blocked")
+def _checked_access(reqs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) role and block changes, whoever asks for them."""
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", F.col("target_id").alias("id"),
+        "seq", "action", "received_at", "actor_id", F.col("target_id").alias("id"),
         F.when(F.col("action") == "set_role", B.text(v, "role")).alias("_role"),
         F.when(F.col("action") == "set_blocked", B.boolean(v, "blocked")).alias("_blocked"),
     )
     known = _ids(profiles, "id").withColumn("_known", F.lit(True))
     j = reqs.join(known, "id", "left")
-    ok, bad = _split(j, _first_failure(
+    return _split(j, _first_failure(
         (F.col("_known").isNull(), "unknown profile"),
         ((F.col("action") == "set_role") & ~F.coalesce(F.col("_role").isin(*schemas.ROLES), F.lit(False)), "bad role"),
         ((F.col("action") == "set_blocked") & F.col("_blocked").isNull(), "bad blocked"),
     ))
+
+
+def judged_in_order(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The requests with the verdict each got when it came: ``status`` and ``reason``.
+
+    An actor's role and block state change with the requests before.  Whether
+    those took effect depends on still earlier ones, so all are first taken
+    as granted and judged anew until nothing changes; every pass settles at
+    least the earliest open one.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    actions = ("set_role", "set_blocked")
+    valid, _ = _checked_access(of_action(requests, *actions).where(F.col("v").isNotNull()), profiles)
+    edits = valid.select("seq", "action", "actor_id", "id", F.col("_role").alias("role"), F.col("_blocked").alias("blocked"),
+                         F.lit(True).alias("granted")).checkpoint()
+    while True:
+        judged = with_verdict(edits, profiles, edits.where("granted")).withColumn("now", F.col("status") == 200).checkpoint()
+        settled = judged.where("now <> granted").isEmpty()
+        edits = judged.select(*[c for c in edits.columns if c != "granted"], F.col("now").alias("granted"))
+        if settled:
+            return with_verdict(requests, profiles, edits.where("granted"))
+
+
+def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
+    """Admin role changes and staff block/unblock requests, by profile id from the path."""
+    ok, bad = _checked_access(authorized(requests, profiles, "set_role", "set_blocked"), profiles)
     patch = ok.groupBy("id").agg(
         F.max_by("_role", F.when(F.col("_role").isNotNull(), F.col("seq"))).alias("_role"),
         F.max_by("_blocked", F.when(F.col("_blocked").isNotNull(), F.col("seq"))).alias("_blocked"),
@@ -632,16 +679,16 @@ def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
     )
     return Outcome(
         result=merged.select("id", "role", "blocked", "updated_at"),
-        tables={"profiles": _replace_rows(profiles, merged, ["id"])},
+        tables={"profiles": replace_rows(profiles, merged, ["id"])},
         rejects=_rejects([bad, unauthorized(requests, profiles, "set_role", "set_blocked")]),
     )
 
 
 # ---------------------------------------------------------------- learning state
 
-def enroll_students(requests: DataFrame, profiles: DataFrame, enrollments: DataFrame,
-                    roadmaps: DataFrame) -> Outcome:
-    """Client enrollments, once per student and roadmap; existing ones and repeats change nothing."""
+def new_enrollments(requests: DataFrame, profiles: DataFrame, enrollments: DataFrame,
+                    roadmaps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new enrollment rows with the ``seq`` of their request, rejected requests)."""
     reqs = authorized(requests, profiles, "enroll")
     v = "v"
     reqs = reqs.select(
@@ -651,15 +698,21 @@ def enroll_students(requests: DataFrame, profiles: DataFrame, enrollments: DataF
     known = _ids(roadmaps, "roadmap_id").withColumn("_known", F.lit(True))
     j = reqs.join(broadcast_checked(known), "roadmap_id", "left")
     ok, bad = _split(j, _first_failure((F.col("_known").isNull(), "unknown roadmap")))
-    first = ok.groupBy("student_id", "roadmap_id").agg(F.min_by("received_at", "seq").alias("enrolled_at"))
+    first = ok.groupBy("student_id", "roadmap_id").agg(
+        F.min_by("received_at", "seq").alias("enrolled_at"), F.min("seq").alias("seq"))
     new = first.join(enrollments.select("student_id", "roadmap_id"), ["student_id", "roadmap_id"], "left_anti")
-    rows = new.select(
+    return new.select(
         new_id(F.lit("enrollment"), "student_id", "roadmap_id").alias("id"), "student_id", "roadmap_id",
-        "enrolled_at", F.lit(None).cast("bigint").alias("last_module_id"),
-    )
+        "enrolled_at", F.lit(None).cast("bigint").alias("last_module_id"), "seq",
+    ), bad
+
+
+def enroll_students(requests: DataFrame, profiles: DataFrame, enrollments: DataFrame, roadmaps: DataFrame) -> Outcome:
+    """Client enrollments, once per student and roadmap; existing ones and repeats change nothing."""
+    new, bad = new_enrollments(requests, profiles, enrollments, roadmaps)
     return Outcome(
         result=new.select("student_id", "roadmap_id", "enrolled_at"),
-        appends={"enrollments": rows},
+        appends={"enrollments": new.drop("seq")},
         rejects=_rejects([bad, unauthorized(requests, profiles, "enroll")]),
     )
 
@@ -668,7 +721,8 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
                       module_progress: DataFrame) -> Outcome:
     """Module progress upserts; the last status per enrollment and module wins.
 
-    The module's own roadmap is not checked.
+    The module's own roadmap is not checked.  Where ``enrollments`` has a
+    ``seq``, that row counts for later requests only.
     """
     reqs = authorized(requests, profiles, "set_module_status")
     v = "v"
@@ -678,10 +732,11 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
         B.integer(v, "module_id").alias("module_id"),
         B.text(v, "status").alias("status"),
     )
-    enr = enrollments.select(F.col("id").alias("enrollment_id"), "student_id", "roadmap_id")
+    since = F.col("seq") if "seq" in enrollments.columns else F.lit(None).cast("bigint")
+    enr = enrollments.select(F.col("id").alias("enrollment_id"), "student_id", "roadmap_id", since.alias("_since"))
     j = reqs.join(enr, ["student_id", "roadmap_id"], "left")
     ok, bad = _split(j, _first_failure(
-        (F.col("enrollment_id").isNull(), "no enrollment"),
+        (F.col("enrollment_id").isNull() | (F.col("_since") > F.col("seq")), "no enrollment"),
         (F.col("module_id").isNull(), "missing module"),
         (~F.coalesce(F.col("status").isin(*schemas.MODULE_STATUSES), F.lit(False)), "bad status"),
     ))
@@ -697,7 +752,7 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
     )
     return Outcome(
         result=merged.select("enrollment_id", "module_id", "status", "updated_at"),
-        tables={"module_progress": _replace_rows(module_progress, merged, ["enrollment_id", "module_id"])},
+        tables={"module_progress": replace_rows(module_progress, merged, ["enrollment_id", "module_id"])},
         rejects=_rejects([bad, unauthorized(requests, profiles, "set_module_status")]),
     )
 
@@ -717,7 +772,7 @@ def mark_read(requests: DataFrame, stored: DataFrame | None = None) -> Outcome:
     cursors = ok.groupBy(F.col("actor_id").alias("student_id")).agg(
         F.timestamp_millis(F.max_by("_ms", "seq")).alias("seen_at")
     )
-    table = cursors if stored is None else _replace_rows(stored, cursors, ["student_id"])
+    table = cursors if stored is None else replace_rows(stored, cursors, ["student_id"])
     return Outcome(result=cursors, tables={"notification_cursors": table}, rejects=_rejects([bad]))
 
 
@@ -774,7 +829,7 @@ def record_results(results: DataFrame, batch: DataFrame, path: str = "api") -> O
         )
     return Outcome(
         result=merged.select("assessment_id", "student_id", "status", "score", "attempted_at"),
-        tables={"assessment_results": _replace_rows(results, merged, ["assessment_id", "student_id"])},
+        tables={"assessment_results": replace_rows(results, merged, ["assessment_id", "student_id"])},
         appends=appends,
         rejects=_rejects([bad]),
     )

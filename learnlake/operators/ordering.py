@@ -27,8 +27,8 @@ from learnlake.session import ensure_checkpoint_dir
 RANK_BUCKET_WIDTH = 1 << 20
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add 1-based ``name`` following ``order``, which must be a total order."""
+def _numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add 1-based ``name`` following ``order``, and ``_pid``, the sorted partition of each row."""
     ensure_checkpoint_dir(df.sparkSession)
     numbered = (
         df.orderBy(*order)
@@ -47,19 +47,27 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     out = numbered.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("bigint")
     )
-    return out.drop("_pid", "_mid", "_idx", "_off")
+    return out.drop("_mid", "_idx", "_off")
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add 1-based ``name`` following ``order``, which must be a total order."""
+    return _numbered(df, order, name).drop("_pid")
 
 
 def group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
     """1-based ``name`` within each ``group`` following ``order``.
 
     Rows are numbered in one global sort on (group, order), and each row's
-    number is taken relative to the first row of its group.  A hot group is
-    spread over many sorted partitions instead of one window task.
+    number is taken relative to the first row of its group.  Rows meet that
+    number by group and sorted partition, so a hot group stays spread over
+    many tasks.
     """
-    keyed = global_position(df, [*[F.asc(g) for g in group], *order], "_gpos")
-    starts = keyed.groupBy(*group).agg(F.min("_gpos").alias("_gstart"))
-    out = keyed.join(starts, group).withColumn(name, (F.col("_gpos") - F.col("_gstart") + 1).cast("int"))
+    keyed = _numbered(df, [*[F.asc(g) for g in group], *order], "_gpos")
+    # at most one row a group and sorted partition
+    parts = keyed.groupBy("_pid", *group).agg(F.min("_gpos").alias("_first"))
+    starts = parts.select("_pid", *group, F.min("_first").over(Window.partitionBy(*group)).alias("_gstart"))
+    out = keyed.join(starts, ["_pid", *group]).withColumn(name, (F.col("_gpos") - F.col("_gstart") + 1).cast("int"))
     return out.select(*df.columns, name)
 
 
