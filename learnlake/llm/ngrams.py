@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from learnlake.llm.sampling import labelled_sample
+from learnlake.llm.sampling import sample_of_each_label
 from learnlake.llm.text_bytes import LOWER, SPACE, Chunk, byte_class, map_texts
 
 WIDTH = 4096
@@ -53,25 +53,33 @@ def has_letter(chunk: Chunk) -> np.ndarray:
 
 
 def labelled_ngrams(documents: DataFrame, labels: DataFrame, key: str, label: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram shares and labels of at most ``size`` labelled documents with letters."""
+    """N-gram shares and labels of some ``size`` documents with letters, every label among them."""
 
     def measure(chunk: Chunk) -> list:
         return [[row.astype(np.float16).tobytes() for row in ngram_shares(chunk)], has_letter(chunk)]
 
-    rows = map_texts(labelled_sample(documents, labels, key, label, size), "x binary, letters boolean", measure, ["label"]).toPandas()
+    rows = map_texts(sample_of_each_label(documents, labels, key, label, size), "x binary, letters boolean", measure, ["label"]).toPandas()
     rows = rows[rows.letters].sort_values(["label", "x"])
     x = np.frombuffer(b"".join(rows.x), np.float16).astype(np.float32).reshape(len(rows), WIDTH)
     return x, rows.label.to_numpy()
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 4.0, decay: float = 1e-4) -> np.ndarray:
+def row_weights(names: np.ndarray) -> np.ndarray:
+    """Weights, 1 on average, by which a label with few rows counts like one with half an even share, so that it is learned too."""
+    labels, which, counts = np.unique(names.astype(str), return_inverse=True, return_counts=True)
+    weight = np.maximum(1, len(names) / (2 * max(len(labels), 1)) / counts)[which]
+    return weight / weight.mean() if len(names) else weight
+
+
+def fit_logistic(x: np.ndarray, y: np.ndarray, row_weight: np.ndarray, steps: int = 300, rate: float = 4.0, decay: float = 1e-4) -> np.ndarray:
     """Weights of independent logistic classifiers, one for each 0/1 column of ``y``; the last row is the bias."""
+    row_weight = row_weight.astype(np.float32)[:, None]
     x = np.column_stack([x, np.full(len(x), 0.5, np.float32)])
     y = y.astype(np.float32)
     weights = np.zeros((x.shape[1], y.shape[1]), np.float32)
     speed = np.zeros_like(weights)
     for _ in range(steps):
-        error = y - 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        error = row_weight * (y - 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))
         speed = 0.9 * speed + x.T @ error / len(x) - decay * weights
         weights += rate * speed
     return weights

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from learnlake.llm import language, mixing, quality, queries
+from learnlake.llm import language, mixing, quality, queries, sampling
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "12 34 --"), (5, "x" * 300_000), (6, "le chat et la souris"), (6, "le chat et la souris")]
 
@@ -51,6 +51,25 @@ def test_language_of_odd_texts(spark, odd):
     assert set(language.identify(odd, language.train(odd, labels.limit(0))).toPandas().lang_pred) == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # made-up texts: random words of two common languages and a rare one, which a plain sample of 60 would miss
+    rng = np.random.default_rng(3)
+    words = {"en": "the house and river with bread light for", "fr": "les maisons et une riviere avec du pain", "pl": "żółty kot już śpi książka świeży chleb źródło"}
+    names = ["en"] * 1500 + ["fr"] * 1500 + ["pl"] * 2
+    rows = [(i, " ".join(rng.choice(words[name].split(), 30)), name) for i, name in enumerate(names)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    unseen = spark.createDataFrame([(i, " ".join(rng.choice(text.split(), 30)), name) for i, (name, text) in enumerate(words.items())], documents.schema)
+    model = language.train(documents, documents, sample_size=60)
+    assert model.languages == ["en", "fr", "pl"]
+    assert language.identify(unseen, model).where("lang_pred = lang").count() == 3
+    assert mixing.train(documents, documents, sample_size=60).domains == ["en", "fr", "pl"]
+
+
+def test_samples_hold_every_label():
+    assert sampling.quotas([9000, 900, 1], 100) == [76, 22, 1]
+    assert sampling.quotas([5, 5, 5], 2) == [1, 1, 1] and sampling.quotas([3, 4], 100) == [3, 4] and sampling.quotas([], 10) == []
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 40])
 def test_codewords_differ(n):
     code = language.codewords(n)
