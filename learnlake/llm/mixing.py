@@ -7,6 +7,9 @@ relative error between the expected tokens of each domain and its target.
 They are found by projected gradient descent: every step is one aggregation
 over the corpus, and a document's rate follows from its beliefs and the
 errors of all steps, so nothing but the errors passes through the driver.
+A step is scaled by how much text of a domain can still move.  Steps go on
+until all targets are met or nothing more is gained; the log then says what
+was reached.
 
 Defined cases: a null or blank text has no tokens, keeps the lowest rate
 allowed or 1, whichever is higher, and moves no total.  Equal texts get equal rates.  Domains in
@@ -16,6 +19,7 @@ without any labelled row all rates are 1.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +32,16 @@ from learnlake.session import ensure_checkpoint_dir
 
 # Labelled documents to learn from.
 SAMPLE_SIZE = 3000
-STEPS = 40
-# Stop once every domain is this close to its target.
+# Stop once every domain is this close to its target, as a share of it.
 TOLERANCE = 0.002
+# Targets may be out of reach: stop when so many steps together take off less than this share of the squared error.
+PATIENCE = 10
+LEAST_GAIN = 0.02
 # Without given targets, domains weigh as their share to this power: rare ones gain.
 FLATTEN = 0.7
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class DomainModel:
@@ -60,7 +68,7 @@ def _rate(errors: list[list[float]], lowest: float) -> Column:
     """A document's rate after steps against the errors, each followed by the projection."""
     if not errors:
         return F.lit(max(1.0, lowest))
-    steps = F.array(*[F.array(*[F.lit(float(e)) for e in step]) for step in errors])
+    steps = F.expr("array(" + ", ".join("array(" + ", ".join(f"{e!r}D" for e in step) + ")" for step in errors) + ")")
     slope = lambda step: F.aggregate(F.zip_with("belief", step, lambda p, e: p * e), F.lit(0.0), lambda a, x: a + x)
     return F.aggregate(steps, F.lit(max(1.0, lowest)), lambda rate, step: F.greatest(F.lit(float(lowest)), rate - slope(step)))
 
@@ -80,24 +88,35 @@ def mixing_rates(documents: DataFrame, model: DomainModel, targets: dict[str, fl
     # Beliefs, not texts, are what the steps read again.
     slim = known.select("n_tokens", "belief").where("n_tokens > 0") if keep is None else known
     slim = slim.checkpoint()
-    totals = lambda rate: np.array([x or 0.0 for x in slim.agg(
-        *[F.sum(F.col("n_tokens") * F.element_at("belief", k + 1) * rate) for k in range(len(model.domains))]).first()])
-    start = totals(F.lit(1.0))
+    tokens = [F.col("n_tokens") * F.element_at("belief", k + 1) for k in range(len(model.domains))]
+
+    def totals(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and its tokens in documents whose rate can still fall."""
+        rated = slim.withColumn("_rate", rate)
+        row = rated.agg(*[F.sum(t * F.col("_rate")) for t in tokens], *[F.sum(F.when(F.col("_rate") > lowest, t)) for t in tokens]).first()
+        reached, free = np.array([x or 0.0 for x in row]).reshape(2, -1)
+        return reached, free
+
+    start, _ = totals(F.lit(1.0))
     if start.sum() <= 0:
         return (known if keep is None else slim).withColumn("rate", F.lit(max(1.0, lowest)))
     weight = np.array([targets.get(d, 0.0) for d in model.domains]) if targets else (start / start.sum()) ** FLATTEN
     weight = weight / weight.sum()
     budget = start.sum() if lowest < 1 else max(lowest * start[weight > 0] / weight[weight > 0])
     goal = weight * budget
+    close = TOLERANCE * np.where(goal > 0, goal, 0.01 * budget)
     errors: list[list[float]] = []
-    loss = np.inf
-    for _ in range(STEPS):
-        error = (totals(_rate(errors, lowest)) - goal) / np.maximum(start, 1)
-        last, loss = loss, float(np.square(error).sum())
-        # the lowest rate may keep a target out of reach: stop when steps no longer help
-        if np.abs(error * start).max() <= TOLERANCE * budget * max(weight.min(), 0.01) or loss > 0.98 * last:
+    losses: list[float] = []
+    while True:
+        reached, free = totals(_rate(errors, lowest))
+        miss = reached - goal
+        losses.append(float(np.square(miss / np.maximum(start, 1)).sum()))
+        met = bool((np.abs(miss) <= close).all())
+        if met or len(losses) > PATIENCE and losses[-1] > (1 - LEAST_GAIN) * losses[-1 - PATIENCE]:
             break
-        errors.append(error.tolist())
+        errors.append((miss / np.maximum(np.where(miss > 0, free, start), 1)).tolist())
+    log.log(logging.INFO if met else logging.WARNING, "mix after %d steps, expected tokens / target: %s", len(errors),
+            ", ".join(f"{d} {a:.0f} / {b:.0f}" for d, a, b in zip(model.domains, reached, goal, strict=True)))
     return (known if keep is None else slim).withColumn("rate", _rate(errors, lowest))
 
 

@@ -1,6 +1,7 @@
 """Held-out accuracy of the learned operators, and their defined cases."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -89,6 +90,22 @@ def test_mix_meets_its_targets(spark, sf_dir):
     assert drawn.select("doc_id").distinct().count() == documents.count() < drawn.count()
 
 
+def test_mix_meets_the_target_of_a_rare_domain(spark, caplog):
+    # the texts are made up: 4 of 2000 belong to the rare domain, and the model gives them little belief in it
+    def beliefs(chunk):
+        rare = np.diff(chunk.offsets) > 1
+        return [np.full(len(chunk), 100), [[0.85, 0.15] if x else [0.9999, 0.0001] for x in rare]]
+
+    model = SimpleNamespace(domains=["common", "rare"], beliefs=beliefs)
+    documents = spark.createDataFrame([(i, "xx" if i < 4 else "x") for i in range(2000)], "doc_id long, text string")
+    targets = {"common": 0.99, "rare": 0.01}
+    with caplog.at_level("INFO", "learnlake.llm.mixing"):
+        rows = mixing.mixing_rates(documents, model, targets, keep=["doc_id"]).toPandas()
+    tokens = (np.stack(rows.belief) * rows.rate.to_numpy()[:, None]).sum(0)
+    assert np.allclose(tokens / 2000, [0.99, 0.01], rtol=0.003)
+    assert "rare" in caplog.text
+
+
 def test_mix_of_odd_texts(spark, odd):
     model = mixing.train(odd, spark.createDataFrame([(6, "fr"), (5, "xx")], "doc_id long, lang string"))
     assert mixing.mixing_rates(odd, model).where("rate >= 0").count() == len(ODD)
