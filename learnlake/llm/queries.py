@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Corpus jobs over a folder of tables: ``documents``, ``embeddings``, ``labels``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.llm import decontamination, host_rules, language, mixing, quality, repeats, resharding, similarity, token_counts, warc
+from learnlake.llm import decontamination, host_rules, language, mixing, near_copies, quality, repeats, resharding, similarity, token_counts, warc
+from learnlake.llm import whitening
 from learnlake.llm.sampling import remainder
 from learnlake.session import scratch_path
 
@@ -91,3 +92,13 @@ def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding in its 32 strongest uncorrelated components."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to."""
+    return near_copies.near_copies(_table(spark, root, "documents"))
