@@ -7,8 +7,10 @@ shard with an FM-index and looks up all windows in it.  Stretches of words
 that no window could match, because they hold too few benchmark words in a
 row, stay out of the index.
 
-The benchmark reaches the tasks in blocks of bounded size, each with a pass
-of its own over the documents.
+The benchmark reaches the tasks in blocks of bounded size, one after the other,
+each with a pass of its own over the documents.  Between passes the documents
+and their hits so far lie in the shared folder, so neither the plan nor what the
+driver holds grows with the benchmark.
 
 Defined cases: a null, empty or wordless text has no words and no hits; an
 item without words has no window; equal items are found alike.  Hits by an
@@ -17,6 +19,7 @@ item with a null id count but name no item.  An empty benchmark hits nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.llm.fm_index import FMIndex
-from learnlake.llm.text_bytes import LOWER, WORD, Chunk, StretchHash, map_texts, per_text, runs
+from learnlake.llm.text_bytes import LOWER, WORD, Chunk, StretchHash, free_name, map_texts, per_text, runs
+from learnlake.session import ensure_checkpoint_dir
 
 WINDOW = 10
 # Benchmark words sent to the tasks at once (8 bytes each, some 80 with their windows).
 BLOCK_WORDS = 1_000_000
 # Bytes of text in a shard of the index.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 
 def words_of(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,16 +136,38 @@ def find(chunk: Chunk, phrases: Phrases) -> list:
     return [n_words, spans, items]
 
 
-def _blocks(benchmark: DataFrame, key: str, window: int, block_words: int):
-    """The benchmark's phrases, a bounded number of words at a time."""
-    hashed = map_texts(
-        benchmark.select(F.col(key).cast("string").alias("item"), "text"), "words binary, n long",
-        lambda chunk: (lambda starts, ends, h: [[w.tobytes() for w in np.split(h, np.searchsorted(starts, chunk.offsets[1:-1]))], per_text(starts, chunk.offsets)])(*words_of(chunk)),
-        keep=["item"])
-    parts = -(-(hashed.agg(F.sum("n")).first()[0] or 0) // block_words)
-    for part in range(parts):
-        rows = hashed.where(F.pmod(F.xxhash64("words"), F.lit(parts)) == part).select("item", "words").collect()
-        yield Phrases.of([(row.item, np.frombuffer(row.words, np.uint64)) for row in rows], window)
+def _hash_words(chunk: Chunk) -> list:
+    starts, _, hashes = words_of(chunk)
+    return [[part.tobytes() for part in np.split(hashes, np.searchsorted(starts, chunk.offsets[1:-1]))], per_text(starts, chunk.offsets)]
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, item_key: str, keep: list[str], window: int, block_words: int,
+            added: str, finish: Callable[[Chunk, list], list]) -> DataFrame:
+    """The ``keep`` columns with those that ``finish`` makes of each text and all its hits (see ``find``)."""
+    hashed = map_texts(benchmark.select(F.col(item_key).cast("string").alias("item"), "text"), "words binary, n long", _hash_words, keep=["item"])
+    blocks = max(1, -(-(hashed.agg(F.sum("n")).first()[0] or 0) // block_words))
+    earlier, later = free_name("_earlier", documents.columns), free_name("_later", documents.columns)
+    hits = "array<struct<first:long,last:long,begin:long,end:long>>"
+    found = documents.select(*keep, *({"text"} - set(keep)))
+    for block in range(blocks):
+        rows = hashed.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).select("item", "words").collect()
+        phrases = Phrases.of([(row.item, np.frombuffer(row.words, np.uint64)) for row in rows], window)
+
+        def look(chunk: Chunk, phrases=phrases, block=block) -> list:
+            n_words, spans, items = find(chunk, phrases)
+            if block:
+                for text, before in enumerate(chunk.rows.column(earlier).to_pylist()):
+                    spans[text] = before["hits"] + spans[text]
+                    items[text] = before["items"] + items[text]
+            return [n_words, spans, items]
+
+        if block + 1 < blocks:
+            carry = lambda chunk, look=look: [[{"hits": h, "items": i} for h, i in zip(*look(chunk)[1:], strict=True)]]
+            ensure_checkpoint_dir(documents.sparkSession)
+            found = map_texts(found, f"{later} struct<hits:{hits},items:array<string>>", carry, chunk_bytes=SHARD_BYTES)
+            found = found.drop(earlier).withColumnRenamed(later, earlier).checkpoint()
+    kept = [*keep, *({earlier} & set(found.columns))]
+    return map_texts(found, added, lambda chunk: finish(chunk, look(chunk)), kept, SHARD_BYTES).drop(earlier)
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, item_key: str = "item_id", keep: list[str] | None = None,
@@ -153,20 +179,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, item_key: str = "
     may overlap.  ``items`` are the ids, as sorted text, of the items found.
     """
     added = "n_words long, hits array<struct<first:long,last:long,begin:long,end:long>>, items array<string>"
-    keep = documents.columns if keep is None else keep
-    blocks = list(_blocks(benchmark, item_key, window, block_words)) or [Phrases.of([], window)]
-    out = documents.select(*keep, *({"text"} - set(keep)))
-    for number, phrases in enumerate(blocks):
-        kept = out.columns if number + 1 < len(blocks) else [c for c in out.columns if c in keep or c.startswith("_found")]
-        out = map_texts(out, added, lambda chunk, phrases=phrases: find(chunk, phrases), kept, SHARD_BYTES)
-        if len(blocks) > 1:
-            out = out.withColumnsRenamed({"hits": f"_found_hits{number}", "items": f"_found_items{number}"})
-    if len(blocks) > 1:
-        every = range(len(blocks))
-        out = out.select(*[c for c in keep if c not in ("n_words", "hits", "items")], "n_words",
-                         F.array_sort(F.concat(*[f"_found_hits{i}" for i in every])).alias("hits"),
-                         F.concat(*[f"_found_items{i}" for i in every]).alias("items"))
-    return out.withColumn("items", F.array_sort(F.array_distinct("items")))
+    found = _search(documents, benchmark, item_key, documents.columns if keep is None else keep, window, block_words, added, lambda chunk, hits: hits)
+    return found.withColumn("items", F.array_sort(F.array_distinct("items")))
 
 
 def hit_words(hits: str = "hits"):
@@ -175,25 +189,31 @@ def hit_words(hits: str = "hits"):
     return F.size(F.array_distinct(F.flatten(covered))).cast("long")
 
 
-def remove_hits(found: DataFrame) -> DataFrame:
-    """Cut the spans out of the texts, a line break in place of each; texts left without a word go.
+def _without(text: str, hits: list[dict]) -> str:
+    raw, parts, at = text.encode(), [], 0
+    for hit in sorted(hits, key=lambda h: h["begin"]):
+        parts.append(raw[at : max(at, hit["begin"])])
+        at = max(at, hit["end"])
+    return b"\n".join([*parts, raw[at:]]).decode()
 
-    ``found`` comes from ``benchmark_hits`` with its texts kept.
-    """
 
-    def cut(chunk: Chunk) -> list:
-        texts = []
-        for text, hits in zip(chunk.rows.column("text").to_pylist(), chunk.rows.column("hits").to_pylist(), strict=True):
+def remove_passages(documents: DataFrame, benchmark: DataFrame, item_key: str = "item_id", window: int = WINDOW,
+                    block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents without the benchmark's passages, a line break in place of each; texts left without a word go."""
+
+    def cut(chunk: Chunk, found: list) -> list:
+        n_words = found[0]
+        texts, emptied = chunk.rows.column(0).to_pylist(), np.zeros(len(chunk), bool)
+        for i, hits in enumerate(found[1]):
             if hits:
-                raw, parts, at = text.encode(), [], 0
-                for hit in sorted(hits, key=lambda h: h["begin"]):
-                    parts.append(raw[at : max(at, hit["begin"])])
-                    at = max(at, hit["end"])
-                text = b"\n".join([*parts, raw[at:]]).decode()
-            texts.append(text)
-        return [texts]
-
-    cleaned = map_texts(found, "cleaned string", cut)
-    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-    left = cleaned.where((F.size("hits") == 0) | F.col("cleaned").rlike(word))
-    return left.withColumn("text", F.col("cleaned")).drop("cleaned", "n_words", "hits", "items")
+                texts[i] = _without(texts[i], hits)
+                covered = np.zeros(n_words[i], bool)
+                for hit in hits:
+                    covered[hit["first"] : hit["last"] + 1] = True
+                emptied[i] = covered.all()
+        return [texts, emptied]
+
+    emptied = free_name("_emptied", documents.columns)
+    keep = [c for c in documents.columns if c != "text"]
+    return (_search(documents, benchmark, item_key, keep, window, block_words, f"text string, {emptied} boolean", cut)
+            .where(f"not {emptied}").select(*documents.columns))

@@ -52,21 +52,24 @@ def _repeated_words(windows: str) -> Column:
 
 def measure(documents: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns with the counts the rules use, each taken over the whole text."""
+    own = "_"  # begins the names of columns needed on the way
+    while any(name.startswith(own) for name in keep):
+        own += "_"
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = documents.select(*keep, text.alias("_text"), F.array_remove(F.split(text, SPACES), "").alias("_words"), lines.alias("_lines"))
+    split = documents.select(*keep, text.alias(f"{own}text"), F.array_remove(F.split(text, SPACES), "").alias(f"{own}words"), lines.alias(f"{own}lines"))
     hashed = split.select(
         *keep,
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace("_text", SYMBOLS, "")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
-    first = F.when(F.size("_hashes") >= WINDOW, F.sequence(F.lit(0), F.size("_hashes") - WINDOW)).otherwise(F.array().cast("array<int>"))
-    windows = F.transform(first, lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)]))
+        F.size(f"{own}words").cast("long").alias("n_words"),
+        F.length(F.array_join(f"{own}words", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(f"{own}text", SYMBOLS, "")).cast("long").alias("n_symbols"),
+        (F.size(f"{own}lines") - F.size(F.array_distinct(f"{own}lines"))).cast("long").alias("n_dup_lines"),
+        F.transform(f"{own}words", lambda w: F.xxhash64(w)).alias(f"{own}hashes"))
+    first = F.when(F.size(f"{own}hashes") >= WINDOW, F.sequence(F.lit(0), F.size(f"{own}hashes") - WINDOW)).otherwise(F.array().cast("array<int>"))
+    windows = F.transform(first, lambda i: F.xxhash64(*[F.get(f"{own}hashes", i + k) for k in range(WINDOW)]))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    return hashed.select(*keep, *names, windows.alias("_windows")).select(
-        *keep, *names, _repeated_words("_windows").cast("long").alias("n_repeat_words"))
+    return hashed.select(*keep, *names, windows.alias(f"{own}windows")).select(
+        *keep, *names, _repeated_words(f"{own}windows").cast("long").alias("n_repeat_words"))
 
 
 def base_failed() -> Column:

@@ -59,12 +59,12 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents moved from uneven shards by source to shards of near equal bytes."""
-    documents = _table(spark, root, "documents").select("doc_id", "source", "text")
-    old = F.pmod(F.xxhash64("source"), F.lit(OLD_SHARDS))
-    placed = resharding.reshard(documents, old, OLD_SHARDS, SHARDS)
+    """Documents moved from 16 shards by text to 24 of near equal bytes, as read from the new shards' files."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    old = F.pmod(F.xxhash64("text"), F.lit(OLD_SHARDS))
+    placed = resharding.reshard(documents, old, OLD_SHARDS, SHARDS, scratch_path(spark, "shards"))
     return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
-                         "shard", F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

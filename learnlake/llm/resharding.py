@@ -1,15 +1,19 @@
 """Spreads documents over a new number of shards while moving few bytes.
 
-Documents are held in blocks: a block is the part of an old shard that shares
-a hash cell, so there are at most old shards x ``CELLS`` of them, whatever
-the size of the corpus.  From the sizes of the old shards and the capacities
-of the new ones a minimum-cost flow says how many bytes go from where to
-where (staying is free, moving costs a unit a byte).  Whole blocks carry it
-out, the largest first, and a few small ones even out the rest.
+Documents are held in blocks: a block is the part of an old shard whose texts
+share a hash cell, so there are at most old shards x ``CELLS`` of them,
+whatever the size of the corpus.  From the sizes of the old shards and the
+capacities of the new ones a minimum-cost flow says how many bytes go from
+where to where (staying is free, moving costs a unit a byte).  Whole blocks
+carry it out, the largest first, and a few small ones even out the rest.  Then
+the files of all shards that gained or lost rows are written anew.
+
+Equal texts of one old shard stay together, unless their block would fill more
+than half a shard: such a block goes in ``PARTS`` pieces.
 
 Defined cases: a null text has no bytes and still takes its 8 bytes of
-overhead.  Rows equal in key and text stay together.  Null keys are placed
-like any other.  An empty table gives an empty result.
+overhead.  Null keys are placed like any other.  Repeated rows have slots of
+their own.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,8 +25,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CELLS = 2048
+from learnlake.llm.text_bytes import free_name
+
+CELLS = 1024
+PARTS = 16
 OVERHEAD = 8
+ROWS_PER_FILE = 1_000_000
 
 
 def least_moves(supply: np.ndarray, capacity: np.ndarray) -> np.ndarray:
@@ -99,36 +107,64 @@ def place_blocks(blocks: pd.DataFrame, shards: int) -> np.ndarray:
     return target
 
 
-def reshard(documents: DataFrame, old: Column, old_shards: int, shards: int, key: str = "doc_id") -> DataFrame:
-    """All rows with ``size``, ``old_shard``, ``shard`` and ``slot`` (0, 1, ... in each shard).
+def plan_shards(documents: DataFrame, old: Column, old_shards: int, shards: int, key: str = "doc_id") -> pd.DataFrame:
+    """The new shard of every piece of a block, and how many rows of the shard come before it.
 
-    ``old`` is the number of a row's present shard, below ``old_shards``.
+    At most ``old_shards`` x ``CELLS`` x ``PARTS`` rows of whole numbers.
     """
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("long")
-    cell = F.pmod(F.xxhash64(F.col(key), F.col("text")), F.lit(CELLS)).cast("int")
-    added = {"size", "old_shard", "shard", "slot"}
-    sized = documents.select(*[F.col(c) for c in documents.columns if c.lower() not in added],
-                             size.alias("size"), old.cast("int").alias("old_shard"), cell.alias("_cell"))
-    blocks = sized.groupBy("old_shard", "_cell").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas()
-    blocks = blocks.rename(columns={"old_shard": "old"}).sort_values(["old", "_cell"]).reset_index(drop=True)
-    if int(blocks.old.max() if len(blocks) else 0) >= old_shards:
+    pieces = documents.select(*_place_of(old, key), _size().alias("size")).groupBy("old", "cell", "part").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas()
+    pieces = pieces.sort_values(["old", "cell", "part"]).reset_index(drop=True)
+    if int(pieces.old.max() if len(pieces) else 0) >= old_shards:
         raise ValueError(f"present shard numbers must be below {old_shards}")
-    blocks["shard"] = place_blocks(blocks, shards)
-    blocks["before"] = blocks.groupby("shard").rows.cumsum() - blocks.rows
-    plan = documents.sparkSession.createDataFrame(
-        blocks[["old", "_cell", "shard", "before"]].astype("int64"), "old_shard int, _cell int, shard int, _before long")
-    within = Window.partitionBy("old_shard", "_cell").orderBy(F.col(key), F.xxhash64("text"))
-    # at most old_shards x CELLS rows of four numbers
-    return (sized.join(F.broadcast(plan), ["old_shard", "_cell"])
-            .withColumn("slot", F.col("_before") + F.row_number().over(within) - 1)
-            .select(*[c for c in sized.columns if c not in ("_cell", "old_shard")], "old_shard", "shard", "slot"))
-
-
-def rewrite_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -> list[int]:
-    """Write anew, as ``path/shard=N``, the shards that gained or lost rows; return their numbers."""
-    moved = placed.where("shard <> old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard")).distinct()
-    touched = sorted(row.shard for row in moved.collect())  # one number a shard
-    part = F.floor(F.col("slot") / rows_per_file)
-    (placed.where(F.col("shard").isin(touched)).repartition("shard", part).drop("old_shard")
-     .write.partitionBy("shard").mode("errorifexists").parquet(path))
-    return touched
+    whole = pieces.groupby(["old", "cell"]).bytes.transform("sum") <= pieces.bytes.sum() / shards / 2
+    unit = pieces.groupby(["old", "cell", pieces.part.where(~whole, -1)]).ngroup()
+    units = pieces.groupby(unit).agg({"old": "first", "bytes": "sum"})
+    pieces["shard"] = place_blocks(units, shards)[unit]
+    pieces["before"] = pieces.groupby("shard").rows.cumsum() - pieces.rows
+    return pieces
+
+
+def _size() -> Column:
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("long")
+
+
+def _place_of(old: Column, key: str) -> list[Column]:
+    return [old.cast("int").alias("old"), F.pmod(F.xxhash64("text"), F.lit(CELLS)).cast("int").alias("cell"),
+            F.pmod(F.xxhash64(F.col(key), F.col("text")), F.lit(PARTS)).cast("int").alias("part")]
+
+
+def place(documents: DataFrame, plan: pd.DataFrame, old: Column, key: str = "doc_id", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """All rows with ``size``, ``old_shard``, ``shard`` and ``slot`` (0, 1, ... in each shard), dealt out by file."""
+    added = {"size", "old_shard", "shard", "slot"}
+    kept = [c for c in documents.columns if c.lower() not in added]
+    at, to = free_name("_at", kept), free_name("_to", kept)
+    rows = plan[["old", "cell", "part", "shard", "before"]].astype("int64")
+    moves = documents.sparkSession.createDataFrame(rows, "old int, cell int, part int, shard int, before long").select(
+        F.struct("old", "cell", "part").alias(at), F.struct("shard", F.floor(F.col("before") / rows_per_file).alias("file"), "before").alias(to))
+    sized = documents.select(*kept, _size().alias("size"), F.struct(*_place_of(old, key)).alias(at))
+    # one exchange, by shard and file, serves both the numbering and the writing
+    dealt = sized.join(F.broadcast(moves), at).repartition(F.col(to)["shard"], F.col(to)["file"])
+    within = Window.partitionBy(F.col(to)["shard"], F.col(to)["file"], at).orderBy(F.col(key), F.xxhash64("text"))
+    return dealt.select(*kept, "size", F.col(at)["old"].alias("old_shard"), F.col(to)["shard"].alias("shard"),
+                        (F.col(to)["before"] + F.row_number().over(within) - 1).alias("slot"))
+
+
+def reshard(documents: DataFrame, old: Column, old_shards: int, shards: int, path: str, key: str = "doc_id",
+            rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the affected shards anew, as ``path/shard=N``, and return all rows with ``size``, ``old_shard``, ``shard`` and ``slot``.
+
+    ``old`` is the number of a row's present shard, below ``old_shards``.
+    Rows of rewritten shards are read back from their files; a shard that
+    neither gains nor loses a row isn't written.
+    """
+    plan = plan_shards(documents, old, old_shards, shards, key)
+    placed = place(documents, plan, old, key, rows_per_file)
+    moved = plan[plan.shard != plan.old]
+    touched = sorted({int(n) for n in [*moved.shard, *moved.old]})
+    if not touched:
+        return placed
+    placed.where(F.col("shard").isin(touched)).write.partitionBy("shard").parquet(path)
+    written = documents.sparkSession.read.schema(placed.schema).parquet(path).select(placed.columns)
+    untouched = [n for n in range(shards) if n not in touched]
+    return written.unionByName(placed.where(F.col("shard").isin(untouched))) if untouched else written

@@ -13,26 +13,6 @@ def remainder(key: Column | str, parts: int) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % parts
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, label: str, size: int) -> DataFrame:
-    """At most ``size`` documents that carry a label, as (text, label).
-
-    The rows with the smallest hash of the key are taken, so the sample is
-    the same on every run.  Only keys and labels are sorted; the chosen keys,
-    ``size`` of them at most, are then sent to the scan of the texts.
-    """
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-        .orderBy(F.xxhash64("_key"), "_key", "_label")
-        .limit(size)
-    )
-    return (
-        documents.select(F.col(key).alias("_key"), "text")
-        .join(F.broadcast(chosen), "_key")
-        .select("text", F.col("_label").alias("label"))
-    )
-
-
 def quotas(counts: list[int], size: int) -> list[int]:
     """How many rows of each label go into a sample of ``size``: half dealt evenly, the rest by frequency.
 
@@ -45,16 +25,17 @@ def quotas(counts: list[int], size: int) -> list[int]:
     return [a + (n - a) * left // max(more, 1) for a, n in zip(first, counts, strict=True)]
 
 
-def sample_of_each_label(documents: DataFrame, labels: DataFrame, key: str, label: str, size: int) -> DataFrame:
-    """Documents with letters, as (text, label), with some of every label that any of them carries.
+def sample_of_each_label(documents: DataFrame, labels: DataFrame, key: str, label: str, size: int, having: str = r"\p{L}") -> DataFrame:
+    """Documents, as (text, label, weight), with some of every label that any of them carries.
 
-    Labels are counted over all documents.  Each gives as many keys as
-    ``quotas`` says, those with the smallest hashes, so the sample is the same
-    on every run.
+    Only texts in which the pattern ``having`` is found count (by default, a
+    letter).  Labels are counted over all documents.  Each gives as many keys
+    as ``quotas`` says, those with the smallest hashes, so the sample is the
+    same on every run.  ``weight`` tells how many documents a row stands for.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    readable = documents.where(F.col("text").rlike(r"\p{L}")).select(F.col(key).alias("_key"))
+    readable = documents.where(F.col("text").rlike(having)).select(F.col(key).alias("_key"))
     known = (
         labels.where(F.col(label).isNotNull())
         .select(F.col(key).alias("_key"), F.col(label).alias("_label"))
@@ -65,6 +46,7 @@ def sample_of_each_label(documents: DataFrame, labels: DataFrame, key: str, labe
     )
     counts = {row["_label"]: row["count"] for row in known.groupBy("_label").count().collect()}
     left = dict(zip(counts, quotas(list(counts.values()), size), strict=True))
+    weight = {name: counts[name] / n for name, n in left.items()}
     # hashes are spread evenly: below this limit are a few more rows than needed, and only those are sorted
     share = {name: (n + 10 * n**0.5 + 30) / counts[name] for name, n in left.items()}
     limits = [(name, int(part * 2**64) - 2**63 if part < 0.99 else 2**63 - 1) for name, part in share.items()]
@@ -74,9 +56,10 @@ def sample_of_each_label(documents: DataFrame, labels: DataFrame, key: str, labe
     for row in sorted(near, key=lambda row: (row["_hash"], row["_key"], row["_label"])):
         if left[row["_label"]] > 0:
             left[row["_label"]] -= 1
-            chosen.append(row)
+            chosen.append((row["_key"], row["_label"], weight[row["_label"]]))
+    schema = known.select("_key", "_label", F.lit(1.0).alias("_weight")).schema
     return (
         documents.select(F.col(key).alias("_key"), "text")
-        .join(F.broadcast(spark.createDataFrame(chosen, known.schema)), "_key")
-        .select("text", F.col("_label").alias("label"))
+        .join(F.broadcast(spark.createDataFrame(chosen, schema)), "_key")
+        .select("text", F.col("_label").alias("label"), F.col("_weight").alias("weight"))
     )

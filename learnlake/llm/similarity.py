@@ -145,7 +145,10 @@ def _compare(task: tuple, rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     found = []
     _, first, second = task
     across = first != second
-    rows = rows.sort_values(["hood", "rep"]).reset_index(drop=True)
+    rows = rows.sort_values(["hood", "rep"])
+    if rows.duplicated(["hood", "rep"]).any():  # a row of the corpus that is repeated stands for its class once
+        rows = rows.sort_values(["hood", "rep", "text"]).drop_duplicates(["hood", "rep"])
+    rows = rows.reset_index(drop=True)
     for _, group in rows.groupby("hood", sort=False):
         reps, copies, side = group.rep.to_numpy(), group.copies.to_numpy(), group.block.to_numpy()
         sets, values = [], []

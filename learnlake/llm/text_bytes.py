@@ -161,6 +161,14 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_ROWS)
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """The name, lengthened until no column has it."""
+    taken = {column.lower() for column in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(documents: DataFrame, added: str, compute: Callable[[Chunk], list], keep: list[str] | None = None,
               chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The ``keep`` columns (all by default) of every row, with the columns ``added`` (DDL) that ``compute`` returns.
@@ -172,13 +180,14 @@ def map_texts(documents: DataFrame, added: str, compute: Callable[[Chunk], list]
     taken = {name.lower() for name in new.names}
     kept = [name for name in (documents.columns if keep is None else keep) if name.lower() not in taken]
     types = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in new])
+    text = free_name("_text", kept)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, "_text", chunk_bytes):
+        for chunk in text_chunks(batches, text, chunk_bytes):
             values = [pa.array(v, t.type) if not isinstance(v, pa.Array) else v.cast(t.type)
                       for v, t in zip(compute(chunk), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*chunk.rows.columns[1:], *values], [*kept, *new.names])
 
     schema = StructType([*[documents.schema[name] for name in kept], *new.fields])
-    source = documents.select(F.col("text").alias("_text"), *[F.col(f"`{name}`") for name in kept])
+    source = documents.select(F.col("text").alias(text), *[F.col(f"`{name}`") for name in kept])
     return source.mapInArrow(run, schema)

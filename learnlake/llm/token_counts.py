@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 
 from learnlake.llm.text_bytes import Chunk, map_texts
 
-# Words remembered by each Python worker.
-REMEMBERED = 1_000_000
+# Words remembered by each Python worker, and the length of the longest one.
+REMEMBERED = 500_000
+REMEMBERED_LENGTH = 40
 LIMIT = 4096
 _MARK = "▁"
 _PUNCTUATION = r"!-/:-@\[-`{-~"
@@ -45,6 +46,8 @@ class PieceCounter(dict):
         self._spanning = [piece for piece in long if len(_FINE.findall(piece)) > 1]
 
     def __missing__(self, word: str) -> int:
+        if len(word) > REMEMBERED_LENGTH:
+            return self.merge(word)
         if len(self) >= REMEMBERED:
             self.clear()
         count = self[word] = self.merge(word)

@@ -37,6 +37,24 @@ def test_quality_of_odd_texts(spark, odd):
     assert (quality.score_quality(odd, unlabelled).where("doc_id > 3").toPandas().score > 0.99).all()
 
 
+def test_a_rare_label_is_learned(spark):
+    # made-up texts: 3 bad ones among 30000 labelled, and labels of documents that don't exist
+    good = lambda i: f"The house number {i} stands near a river, and people like it."
+    documents = spark.range(30_000).selectExpr("id doc_id", "concat('The house number ', id, ' stands near a river, and people like it.') text").union(
+        spark.createDataFrame([(50_000 + i, "## $$ || " * 40) for i in range(3)], "doc_id long, text string"))
+    labels = documents.selectExpr("doc_id", "int(doc_id < 50000) quality").union(spark.range(10**6, 10**6 + 50_000).selectExpr("id", "0"))
+    ranking = quality.train(documents, labels.where("doc_id < 50000 or doc_id > 50000"), sample_size=500)
+    unseen = spark.createDataFrame([(1, good(-5)), (2, "|| $$ ## " * 30)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in quality.score_quality(unseen, ranking).collect()}
+    assert scores[2] < quality.CUT <= scores[1]
+
+
+def test_labels_of_one_kind(spark, odd):
+    for label in (0, 1):
+        ranking = quality.train(odd, spark.createDataFrame([(5, label), (6, label)], "doc_id long, quality int"))
+        assert {round(r.score) for r in quality.score_quality(odd, ranking).where("doc_id > 3").collect()} == {label}
+
+
 def test_language_of_held_out_documents(spark, sf_dir):
     found = queries.languages(spark, sf_dir)
     documents = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "lang")

@@ -54,12 +54,14 @@ def test_hits_equal_a_plain_search(spark, block_words):
     assert sum(n > 0 for _, n, _ in got.values()) > 10
 
 
-def test_removal_leaves_no_window_and_clean_texts_alone(spark):
+@pytest.mark.parametrize("block_words", [10**6, 5])
+def test_removal_leaves_no_window_and_clean_texts_alone(spark, block_words):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [(1, f"Before, {item}: after it"), (2, item), (3, "one two three"), (4, None), (5, f"é {item.upper()} {item} é")]
-    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("items", F.lit(7))
-    bench = spark.createDataFrame([("i", item)], "item_id string, text string")
-    left = decontamination.remove_hits(decontamination.benchmark_hits(docs.drop("items"), bench))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumns({"items": F.lit(7), "_text": F.lit("own"), "_earlier": F.lit(0)})
+    bench = spark.createDataFrame([("i", item), ("j", "unseen words here")], "item_id string, text string")
+    left = decontamination.remove_passages(docs, bench, block_words=block_words)
+    assert left.columns == docs.columns
     assert {r.doc_id: r.text for r in left.collect()} == {1: "Before, \n: after it", 3: "one two three", 4: None, 5: "é \n é"}
 
 

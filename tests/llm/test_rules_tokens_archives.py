@@ -26,7 +26,7 @@ def test_rules_equal_a_plain_version(spark, odd_dir):
     texts += ["".join(rng.choice(["a", "b", " ", "\n", "\r", "$", "é "], 300)) for _ in range(60)]
     rows = [(i, t, "h") for i, t in enumerate(texts)]
     rows += [(1000 + r.doc_id, r.text, r.source) for r in spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).limit(300).collect()]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("kept", F.lit(1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"kept": F.lit(1), "_text": F.lit(1)})
     got = host_rules.judge(docs).toPandas().set_index("doc_id")
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     for key, text, _ in rows:

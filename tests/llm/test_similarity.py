@@ -53,6 +53,13 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
     assert kept.columns == docs.columns
 
 
+def test_repeated_rows_count_once_each(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, text), (1, text), (3, text + " more"), (None, "x y")]
+    found = similarity.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_links) for r in found.collect()) == [(0, 0), (1, 2), (1, 2), (3, 2)]
+
+
 def test_empty_table(spark):
     assert similarity.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
