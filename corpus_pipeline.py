@@ -27,8 +27,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the benchmark's passages."""
-    found = decontamination.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return decontamination.remove_hits(found).withColumn("n_chars", F.length("text").cast("long"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontamination.remove_passages(docs, benchmark).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their shard and place in it."""
-    return resharding.reshard(docs, F.pmod(F.xxhash64("source"), F.lit(OLD_SHARDS)), OLD_SHARDS, SHARDS)
+    """All documents with their shard and place in it, as read from the shards' files."""
+    return resharding.reshard(docs, F.pmod(F.xxhash64("source"), F.lit(OLD_SHARDS)), OLD_SHARDS, SHARDS, scratch_path(spark, "shards"))
 
 
 STAGES = [
