@@ -191,7 +191,7 @@ def import_catalog(rows: DataFrame, roadmaps: DataFrame, as_of=None) -> DataFram
     A roadmap line adds its slug unless it is stored; of several the first
     counts.  Other lines belong to a stored or imported roadmap of exactly
     that slug; with an unknown slug they add nothing.  A line with neither
-    offset has no time.  Ids are hashes of the line's ``seq``, so a rerun
+    offset, or with more than a century of it, has no time.  Ids are hashes of the line's ``seq``, so a rerun
     yields the same rows and equal lines stay apart.
     """
     load = as_of_lit(as_of)
@@ -200,8 +200,8 @@ def import_catalog(rows: DataFrame, roadmaps: DataFrame, as_of=None) -> DataFram
     added = (rows.where((F.col("kind") == "roadmap") & F.col("slug").isNotNull()).groupBy("slug")
              .agg(F.min_by(F.struct("seq", "title"), "seq").alias("line")).select("slug", "line.*")
              .join(broadcast_checked(stored), "slug", "left_anti").withColumn("roadmap_id", new_id))
-    hours = F.coalesce("day_offset", F.lit(0)) * 24 + F.coalesce("hour_offset", F.lit(0))
-    near = F.when(F.coalesce("day_offset", "hour_offset").isNotNull() & (F.abs(hours) < 24 * 36500), hours)
+    hours = F.try_add(F.try_multiply(F.coalesce("day_offset", F.lit(0)), F.lit(24)), F.coalesce("hour_offset", F.lit(0)))
+    near = F.when(F.coalesce("day_offset", "hour_offset").isNotNull() & hours.between(1 - 24 * 36500, 24 * 36500 - 1), hours)
     at = load + F.make_dt_interval(hours=near.cast("int"))
     children = rows.where(F.col("kind").isin("assignment", "assessment", "session", "content")).join(
         stored.unionByName(added.select("roadmap_id", "slug")), "slug")

@@ -279,7 +279,10 @@ def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame,
 
 
 def patch_sessions(requests: DataFrame, profiles: DataFrame, sessions: DataFrame) -> Outcome:
-    """Partial updates of live sessions by id; present keys overwrite, an explicit null writes NULL."""
+    """Partial updates of live sessions by id; present keys overwrite, an explicit null writes NULL.
+
+    Columns that are never null reject the request instead.
+    """
     reqs = authorized(requests, profiles, "patch_session")
     v = "v"
     patchable = [c for c in sessions.columns if c != "id"]
@@ -328,7 +331,10 @@ def _typed(v: Column, key: str, dtype: str) -> Column:
 
 
 def create_assignments(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame) -> Outcome:
-    """New assignments from staff requests; omitted fields take their defaults."""
+    """New assignments from staff requests; omitted fields take their defaults.
+
+    A ``max_score`` that is no number the column can hold rejects the request.
+    """
     reqs = authorized(requests, profiles, "create_assignment")
     v = "v"
     title = B.text(v, "title")
@@ -345,6 +351,7 @@ def create_assignments(requests: DataFrame, profiles: DataFrame, roadmaps: DataF
     j = reqs.join(broadcast_checked(known), "_roadmap_id", "left")
     ok, bad = _split(j, _first_failure(
         (F.col("title").isNull() | (F.trim(F.col("title")) == ""), "missing title"),
+        (F.col("max_score").isNull(), "bad max_score"),
     ))
     rows = ok.select(
         "seq", "title",
@@ -768,7 +775,7 @@ def mark_read(requests: DataFrame, stored: DataFrame | None = None) -> Outcome:
     """
     reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
     reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
-    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.abs("_ms") <= LAST_MILLIS, F.lit(False)), "bad seen_at")))
+    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.col("_ms").between(-LAST_MILLIS, LAST_MILLIS), F.lit(False)), "bad seen_at")))
     cursors = ok.groupBy(F.col("actor_id").alias("student_id")).agg(
         F.timestamp_millis(F.max_by("_ms", "seq")).alias("seen_at")
     )

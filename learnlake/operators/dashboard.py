@@ -81,22 +81,25 @@ def pending_counts(profiles: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def xp_standing(xp_events: DataFrame, as_of=None) -> DataFrame:
+def xp_standing(xp_events: DataFrame, as_of=None, stored: bool = True) -> DataFrame:
     """Per user with XP: total, rolling-week sum and rank among all XP holders (staff included).
 
     The ledger is read once: the per-user figures are checkpointed to the
     shared folder (one row per user, far smaller than the ledger), and the
-    rank is computed from that copy and joined back on the total.
+    rank is computed from that copy and joined back on the total.  Without
+    ``stored`` nothing runs before the result is used, so it can stand in a view.
     """
-    ensure_checkpoint_dir(xp_events.sparkSession)
-    figs = xp_figures(xp_ledger(xp_events), as_of).checkpoint(eager=True)
+    figs = xp_figures(xp_ledger(xp_events), as_of)
+    if stored:
+        ensure_checkpoint_dir(xp_events.sparkSession)
+        figs = figs.checkpoint(eager=True)
     return figs.join(score_ranks(figs.select("total_xp"), "total_xp"), "total_xp", "left")
 
 
 def dashboard_stats(profiles: DataFrame, xp_events: DataFrame, submissions: DataFrame,
-                    sessions: DataFrame, as_of=None) -> DataFrame:
+                    sessions: DataFrame, as_of=None, stored: bool = True) -> DataFrame:
     """Per profile, every role: XP figures, rank, pending work and the shared session figures."""
-    standing = xp_standing(xp_events, as_of)
+    standing = xp_standing(xp_events, as_of, stored)
     pend = submissions.where(F.col("status") == "pending").groupBy("student_id").agg(
         F.count(F.lit(1)).alias("pending_assignments")
     )

@@ -31,7 +31,8 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
     rows that stay refer to a deleted one by a key whose rule is "no action".
     """
     present = set(tables)
-    deleted: dict[str, DataFrame] = {table: tables[table].join(ids, "id", "left_semi").select("id")}
+    key = lambda name: list(schemas.table(name).key)
+    deleted: dict[str, DataFrame] = {table: tables[table].join(ids, "id", "left_semi").select(*key(table))}
     nulls: dict[str, list] = {}
     queue = [table]
     while queue:
@@ -39,14 +40,14 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, ids: DataFrame) ->
         gone = deleted[parent]
         for child, fk in _children(parent, present):
             if fk.on_delete == schemas.CASCADE:
-                hit = tables[child].join(gone.select(F.col("id").alias(fk.column)), fk.column, "left_semi").select("id")
+                hit = tables[child].join(gone.select(F.col("id").alias(fk.column)), fk.column, "left_semi").select(*key(child))
                 deleted[child] = hit if child not in deleted else deleted[child].unionByName(hit).distinct()
                 queue.append(child)
             elif fk.on_delete == schemas.SET_NULL:
                 nulls.setdefault(child, []).append((fk.column, parent))
     new_tables = dict(tables)
     for name, gone in deleted.items():
-        new_tables[name] = tables[name].join(gone, "id", "left_anti")
+        new_tables[name] = tables[name].join(gone, key(name), "left_anti").select(tables[name].columns)
     for parent, gone in deleted.items():
         for child, fk in _children(parent, present):
             if fk.on_delete == schemas.NO_ACTION and not new_tables[child].join(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from learnlake import schemas
 from learnlake.operators import access, catalog, catalog_changes, changes, coursework, dashboard, feed, integrity, people, rosters
 from learnlake.operators import scanning, signups, xp
-from learnlake.plans import ledger, refresh, replay
+from learnlake.plans import ledger, refresh, replay, sql_functions
 from learnlake.plans.publish import mark_committed, read_result, write_outcome
 from learnlake.session import scratch_path
 from learnlake.sources import requests as req
@@ -97,6 +97,11 @@ def profile_summary(spark, root):
                                   c.recognition_letters, c.subscriptions)
 
 
+def report_functions(spark, root, student_id: int | None = None, as_of=None):
+    """Make the three reports callable from SQL, and call them for one student."""
+    return sql_functions.called_reports(_cat(spark, root), student_id, as_of)
+
+
 # ---------------------------------------------------------------- courses and coursework
 
 def roadmap_progress(spark, root):
