@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from learnlake.llm.text_bytes import free_name
 
 CELLS = 1024
-PARTS = 16
+PARTS = 8
 OVERHEAD = 8
-ROWS_PER_FILE = 1_000_000
+FILE_BYTES = 128 << 20
 
 
 def least_moves(supply: np.ndarray, capacity: np.ndarray) -> np.ndarray:
@@ -108,7 +108,7 @@ def place_blocks(blocks: pd.DataFrame, shards: int) -> np.ndarray:
 
 
 def plan_shards(documents: DataFrame, old: Column, old_shards: int, shards: int, key: str = "doc_id") -> pd.DataFrame:
-    """The new shard of every piece of a block, and how many rows of the shard come before it.
+    """The new shard of every piece of a block, and how many of the shard's rows and bytes come before it.
 
     At most ``old_shards`` x ``CELLS`` x ``PARTS`` rows of whole numbers.
     """
@@ -122,6 +122,7 @@ def plan_shards(documents: DataFrame, old: Column, old_shards: int, shards: int,
     units = pieces.groupby(unit).agg({"old": "first", "bytes": "sum"})
     pieces["shard"] = place_blocks(units, shards)[unit]
     pieces["before"] = pieces.groupby("shard").rows.cumsum() - pieces.rows
+    pieces["bytes_before"] = pieces.groupby("shard").bytes.cumsum() - pieces.bytes
     return pieces
 
 
@@ -134,14 +135,14 @@ def _place_of(old: Column, key: str) -> list[Column]:
             F.pmod(F.xxhash64(F.col(key), F.col("text")), F.lit(PARTS)).cast("int").alias("part")]
 
 
-def place(documents: DataFrame, plan: pd.DataFrame, old: Column, key: str = "doc_id", rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def place(documents: DataFrame, plan: pd.DataFrame, old: Column, key: str = "doc_id", file_bytes: int = FILE_BYTES) -> DataFrame:
     """All rows with ``size``, ``old_shard``, ``shard`` and ``slot`` (0, 1, ... in each shard), dealt out by file."""
     added = {"size", "old_shard", "shard", "slot"}
     kept = [c for c in documents.columns if c.lower() not in added]
     at, to = free_name("_at", kept), free_name("_to", kept)
-    rows = plan[["old", "cell", "part", "shard", "before"]].astype("int64")
-    moves = documents.sparkSession.createDataFrame(rows, "old int, cell int, part int, shard int, before long").select(
-        F.struct("old", "cell", "part").alias(at), F.struct("shard", F.floor(F.col("before") / rows_per_file).alias("file"), "before").alias(to))
+    rows = plan[["old", "cell", "part", "shard"]].assign(file=plan.bytes_before // file_bytes, before=plan.before).astype("int64")
+    moves = documents.sparkSession.createDataFrame(rows, "old int, cell int, part int, shard int, file int, before long").select(
+        F.struct("old", "cell", "part").alias(at), F.struct("shard", "file", "before").alias(to))
     sized = documents.select(*kept, _size().alias("size"), F.struct(*_place_of(old, key)).alias(at))
     # one exchange, by shard and file, serves both the numbering and the writing
     dealt = sized.join(F.broadcast(moves), at).repartition(F.col(to)["shard"], F.col(to)["file"])
@@ -151,7 +152,7 @@ def place(documents: DataFrame, plan: pd.DataFrame, old: Column, key: str = "doc
 
 
 def reshard(documents: DataFrame, old: Column, old_shards: int, shards: int, path: str, key: str = "doc_id",
-            rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+            file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write the affected shards anew, as ``path/shard=N``, and return all rows with ``size``, ``old_shard``, ``shard`` and ``slot``.
 
     ``old`` is the number of a row's present shard, below ``old_shards``.
@@ -159,7 +160,7 @@ def reshard(documents: DataFrame, old: Column, old_shards: int, shards: int, pat
     neither gains nor loses a row isn't written.
     """
     plan = plan_shards(documents, old, old_shards, shards, key)
-    placed = place(documents, plan, old, key, rows_per_file)
+    placed = place(documents, plan, old, key, file_bytes)
     moved = plan[plan.shard != plan.old]
     touched = sorted({int(n) for n in [*moved.shard, *moved.old]})
     if not touched:

@@ -38,7 +38,7 @@ def by_shard(rows):
 def test_every_row_has_its_slot_and_file(spark, scratch):
     texts = [(i, "é" * (i % 50), i % 3) for i in range(900)] + [(None, None, 0), (None, "a", 0), (5, "x" * 9000, 1), (7, "same", 2), (7, "same", 2)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, slot int").withColumns({"_at": F.lit(1), "cell": F.lit("own")})
-    placed = resharding.reshard(docs, F.col("slot"), 3, 6, f"{scratch}/new", rows_per_file=50)
+    placed = resharding.reshard(docs, F.col("slot"), 3, 6, f"{scratch}/new", file_bytes=2000)
     assert placed.columns == ["doc_id", "text", "_at", "cell", "size", "old_shard", "shard", "slot"]
     assert dict(placed.dtypes)["slot"] == "bigint"
     rows = placed.toPandas()
