@@ -153,6 +153,11 @@ def timestamp(v: Column, key: str) -> Column:
     return text(v, key).try_cast("timestamp")
 
 
+def trimmed(value: Column) -> Column:
+    """Text from a form field, without the white space around it."""
+    return F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
+
+
 def path_id(path: Column) -> Column:
     """The decimal number in a request path (the target id), or NULL."""
     digits = F.regexp_extract(path, r"([0-9]+)", 1)

@@ -274,3 +274,24 @@ def test_scanner_cooldown_matches_a_plain_loop_with_a_hot_scanner(spark):
                     until = at + dt.timedelta(seconds=cooldown)
         got = {r.seq: r.accepted for r in scanning.scan_cooldown(scans, cooldown).collect()}
         assert got == want
+
+
+def test_one_bad_value_leaves_the_other_requests_applied(spark):
+    roadmaps = table(spark, "roadmaps", [{"id": 7, "slug": "a"}])
+    lines = [{"seq": i, "kind": "session", "slug": "a", "title": "t", "day_offset": d, "hour_offset": h}
+             for i, (d, h) in enumerate([(10**18, 0), (1, 2**63 - 1), (-(2**63), None), (1, 1), (None, None)])]
+    rows = spark.createDataFrame([tuple(line.values()) for line in lines], "seq long, kind string, slug string, title string, day_offset long, hour_offset long")
+    times = [r.scheduled_at for r in catalog.import_catalog(rows, roadmaps, "2025-11-01").orderBy("scheduled_at").collect()]
+    assert times == [None] * 4 + [ts("2025-11-02 01:00")]
+
+    seen = [-(2**63), 2**63 - 1, 1_000]
+    log = requests(spark, [{"seq": i, "action": "mark_read", "actor_id": i, "body": json.dumps({"seen_at": ms})} for i, ms in enumerate(seen)])
+    out = changes.mark_read(log)
+    assert [(r.student_id, r.seen_at) for r in out.result.collect()] == [(2, ts("1970-01-01 00:00:01"))] and out.rejects.count() == 2
+
+    profiles = table(spark, "profiles", [{"id": 1, "role": "admin"}])
+    bodies = ['{"title": "a"}', '{"title": "b", "max_score": "many"}', '{"title": "c", "max_score": null}', '{"title": "d", "max_score": "7.5"}']
+    log = requests(spark, [{"seq": i, "action": "create_assignment", "actor_id": 1, "body": b} for i, b in enumerate(bodies)])
+    out = changes.create_assignments(log, profiles, roadmaps)
+    assert {r.title: float(r.max_score) for r in out.result.collect()} == {"a": 100.0, "d": 7.5}
+    assert {r.reason for r in out.rejects.collect()} == {"bad max_score"}
