@@ -768,17 +768,26 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
 LAST_MILLIS = 253_402_214_400_000
 
 
+def read_cursors(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(student_id, seq, seen_at) of each student's last valid read request by seq, and the invalid requests."""
+    reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
+    reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
+    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.col("_ms").between(-LAST_MILLIS, LAST_MILLIS), F.lit(False)), "bad seen_at")))
+    rows = ok.select(F.col("actor_id").alias("student_id"), "seq", F.timestamp_millis("_ms").alias("seen_at"))
+    return last_cursors(rows), bad
+
+
+def last_cursors(cursors: DataFrame) -> DataFrame:
+    return cursors.groupBy("student_id").agg(F.max("seq").alias("seq"), F.max_by("seen_at", "seq").alias("seen_at"))
+
+
 def mark_read(requests: DataFrame, stored: DataFrame | None = None) -> Outcome:
     """Each student's read cursor: ``seen_at`` of the student's last request by seq.
 
     Students without a new request keep their ``stored`` cursor.
     """
-    reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
-    reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
-    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.col("_ms").between(-LAST_MILLIS, LAST_MILLIS), F.lit(False)), "bad seen_at")))
-    cursors = ok.groupBy(F.col("actor_id").alias("student_id")).agg(
-        F.timestamp_millis(F.max_by("_ms", "seq")).alias("seen_at")
-    )
+    last, bad = read_cursors(requests)
+    cursors = last.select("student_id", "seen_at")
     table = cursors if stored is None else replace_rows(stored, cursors, ["student_id"])
     return Outcome(result=cursors, tables={"notification_cursors": table}, rejects=_rejects([bad]))
 

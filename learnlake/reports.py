@@ -463,12 +463,12 @@ def checkin_stream(spark, root, out: str | None = None):
                                file_glob="api_requests.parquet")
 
 
-def notification_stream(spark, root, as_of=None, out: str | None = None):
-    c = _cat(spark, root)
+def notification_stream(spark, root, as_of=None, out: str | None = None, keep_running: bool = False):
+    """Poll for new items and read requests once a minute; unless kept running, stop after the first poll."""
     state, ckpt = _stream_dirs(spark, "notification_stream", out)
-    return jobs.notification_stream(spark, root, root, state, ckpt, as_of,
+    return jobs.notification_stream(spark, root, root, root, _cat(spark, root).profiles, state, ckpt, as_of,
                                     assignments_glob="assignments.parquet", sessions_glob="live_sessions.parquet",
-                                    profiles=c.profiles, requests=c.api_requests)
+                                    requests_glob="api_requests.parquet", trigger=jobs.POLL_TRIGGER, one_poll=not keep_running)
 
 
 def scan_cooldown_stream(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS, out: str | None = None):

@@ -77,3 +77,55 @@ def test_scan_cooldown_stream_equals_batch_for_ordered_arrival(spark, sf_dir, sc
     final = scan_cooldown_stream(spark, src, state, ckpt, cooldown, max_files_per_trigger=1)
     expect = scanning.scan_cooldown(scanning.scanner_requests(reqs), cooldown)
     assert sorted(final.collect()) == sorted(expect.collect())
+
+
+def test_notifications_equal_the_batch_jobs_after_a_restart(spark, sf_dir, scratch):
+    from learnlake.operators import feed
+
+    c = Catalog(spark, sf_dir)
+    folders = {name: os.path.join(scratch, name) for name in ("assignments", "live_sessions", "api_requests")}
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+
+    def run():
+        return jobs.notification_stream(spark, *folders.values(), c.profiles, state, ckpt, max_files_per_trigger=1)
+
+    for name, folder in folders.items():
+        split_into_files(c.get(name).where("id % 3 > 0" if name != "api_requests" else "seq % 3 > 0"), folder, 2)
+    run()
+    for name, folder in folders.items():
+        c.get(name).where("id % 3 = 0" if name != "api_requests" else "seq % 3 = 0").coalesce(1).write.mode("append").parquet(folder)
+    run()
+    # a last batch of read requests alone: made up, one student has read everything
+    student = c.profiles.where("role = 'student'").first().id
+    read = c.api_requests.where("action = 'mark_read'").limit(1).withColumns(
+        {"seq": F.lit(1 << 60), "actor_id": F.lit(student), "body": F.lit('{"seen_at": 2000000000000}')})
+    read.coalesce(1).write.mode("append").parquet(folders["api_requests"])
+    final = run()
+    want = feed.notification_feed(c.assignments, c.live_sessions).select(final.columns)
+    assert sorted(final.collect()) == sorted(want.collect())
+    unread = feed.unread_notifications(c.profiles, c.assignments, c.live_sessions, c.api_requests.unionByName(read))
+    assert sorted(jobs.unread_state(spark, state).collect()) == sorted(unread.collect())
+    store = jobs.BatchStore(spark, state)
+    last = max(store.batches("unread"))
+    rows = spark.read.parquet(*store._paths("unread", [last])).collect()
+    assert [(r.student_id, r.unread) for r in rows] == [(student, 0)]
+
+
+def test_many_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
+    from learnlake.streaming import store as stores
+
+    monkeypatch.setattr(stores, "FAN_IN", 3)
+    store = stores.BatchStore(spark, scratch)
+    newest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
+    schema = "k long, v long"
+    for batch in range(28):
+        if batch == 20:
+            continue  # an empty poll leaves no batch
+        store.add("sums", batch, spark.createDataFrame([(batch % 4, batch), (100, batch)], schema), newest)
+        store.add("rows", batch, spark.createDataFrame([(batch, 1)], schema))
+    df_schema = spark.createDataFrame([], schema).schema
+    assert len(store._cover("rows")) == 2 and len(store._cover("rows", 26)) == 7
+    assert sorted(r.k for r in store.read_all("rows", df_schema).collect()) == [b for b in range(28) if b != 20]
+    assert sorted(r.k for r in store.read_all("rows", df_schema, below=5).collect()) == [0, 1, 2, 3, 4]
+    assert {r.k: r.v for r in newest(store.read_all("sums", df_schema)).collect()} == {0: 24, 1: 25, 2: 26, 3: 27, 100: 27}
+    assert store.read_all("sums", df_schema).count() == 5 + 2
