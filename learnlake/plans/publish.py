@@ -28,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     fs, p = _fs(spark, f"{folder.rstrip('/')}/{COMMIT_MARKER}")
     fs.create(p, True).close()

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from learnlake import schemas
 from learnlake.operators import access, catalog, catalog_changes, changes, coursework, dashboard, feed, integrity, people, rosters
-from learnlake.operators import scanning, signups, xp
+from learnlake.operators import reminders, retention, scanning, signups, turnout, xp
 from learnlake.plans import ledger, refresh, replay, sql_functions
-from learnlake.plans.publish import mark_committed, read_result, write_outcome
+from learnlake.plans.publish import exists, mark_committed, read_result, write_outcome
 from learnlake.session import scratch_path
 from learnlake.sources import requests as req
 from learnlake.sources.tables import Catalog, ingest_snapshot as _ingest_snapshot
@@ -265,6 +265,27 @@ def attendance_roster(spark, root):
     return rosters.attendance_roster(attendance, c.profiles)
 
 
+def session_turnout(spark, root, as_of=None):
+    c = _cat(spark, root)
+    rsvps = changes.upsert_rsvps(c.api_requests, c.profiles, c.live_sessions).result
+    _, attendance = rosters.mark_attendance(c.api_requests, c.profiles, c.live_sessions)
+    return _publish(spark, "session_turnout", turnout.session_turnout(c.live_sessions, rsvps, attendance, as_of))
+
+
+def student_retention(spark, root, as_of=None):
+    c = _cat(spark, root)
+    return retention.student_retention(c.profiles, c.xp_events, c.assignment_submissions, c.assessment_results, as_of)
+
+
+def send_reminders(spark, root, as_of=None, ahead_days=reminders.AHEAD_DAYS, out: str | None = None):
+    """Queue reminders in the table ``out``/outbox; a later run with the same ``out`` queues none twice."""
+    c = _cat(spark, root)
+    rsvps = changes.upsert_rsvps(c.api_requests, c.profiles, c.live_sessions).result
+    due = reminders.due_reminders(c.profiles, c.auth_users, c.assignments, c.assignment_submissions, c.live_sessions, rsvps, as_of, ahead_days)
+    outbox = f"{(out or scratch_path(spark, 'reminders')).rstrip('/')}/outbox"
+    return reminders.queue_reminders(due, outbox, exists(spark, outbox))
+
+
 def scan_cooldown(spark, root, cooldown_seconds=scanning.COOLDOWN_SECONDS):
     return scanning.scan_cooldown(scanning.scanner_requests(_cat(spark, root).api_requests), cooldown_seconds)
 
