@@ -101,12 +101,11 @@ def authorized(requests: DataFrame, profiles: DataFrame, *actions: str) -> DataF
     return with_verdict(reqs, profiles).where(F.col("status") == 200).drop("status", "reason")
 
 
-def unauthorized(requests: DataFrame, profiles: DataFrame, *actions: str) -> DataFrame:
-    """Requests of ``actions`` that are not considered: bad body or failed verdict, with a reason."""
-    reqs = of_action(requests, *actions)
-    v = with_verdict(reqs, profiles)
-    reason = F.when(F.col("v").isNull(), F.lit("bad body")).when(F.col("status") != 200, F.col("reason"))
-    return v.select("seq", "action", reason.alias("reason")).where(F.col("reason").isNotNull())
+def considered(requests: DataFrame, profiles: DataFrame, *actions: str) -> DataFrame:
+    """All requests of ``actions`` with ``v``, ``target_id`` and ``refused``: why the body or the actor rules one out, or NULL."""
+    judged = with_verdict(of_action(requests, *actions), profiles)
+    refused = F.when(F.col("v").isNull(), F.lit("bad body")).when(F.col("status") != 200, F.col("reason"))
+    return judged.withColumn("refused", refused).drop("status", "reason")
 
 
 def check_column_grants(requests: DataFrame) -> DataFrame:

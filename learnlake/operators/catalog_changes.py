@@ -75,7 +75,7 @@ def create_catalog_rows(requests: DataFrame, table: str, as_of=None) -> Outcome:
     Requests missing a required field are rejected.
     """
     ok, bad = _split(requests, _first_failure(*_required_failures(table)) if schemas.REQUIRED_ON_CREATE.get(table)
-                     else F.lit(None).cast("string"))
+                     else F.lit(None).cast("string"), stored=False)
     rows = with_defaults(ok, table, as_of)
     return Outcome(result=rows, appends={table: rows.drop("seq")}, rejects=_rejects([bad]))
 
@@ -93,7 +93,7 @@ def patch_rows(requests: DataFrame, table: DataFrame, name: str) -> Outcome:
         cols += [B.present(v, c).alias(f"_p_{c}"), _typed(v, c, dtypes[c]).alias(f"_v_{c}")]
     reqs = requests.select(*cols)
     known = table.select("id", F.lit(True).alias("_known"))
-    ok, bad = _split(reqs.join(known, "id", "left"), _first_failure((F.col("_known").isNull(), "unknown id")))
+    ok, bad = _split(reqs.join(known, "id", "left"), _first_failure((F.col("_known").isNull(), "unknown id")), stored=False)
     aggs = []
     for c in columns:
         aggs += [F.max(f"_p_{c}").alias(f"_p_{c}"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from learnlake import schemas
 from learnlake.functions import body as B
 from learnlake.functions.text import plain_number
-from learnlake.operators.access import authorized, unauthorized, with_verdict
+from learnlake.operators.access import authorized, considered, with_verdict
 from learnlake.operators.catalog import broadcast_checked
 from learnlake.operators.claims import denied_claims
 from learnlake.operators.ordering import group_position
@@ -56,9 +56,19 @@ def _rejects(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with ``reason``) for a NULL-when-fine reason."""
-    tagged = df.withColumn("reason", reason)
+def _split(df: DataFrame, reason: Column, stored: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejected rows with ``reason``) for a NULL-when-fine reason.
+
+    Requests already ``refused`` are rejected for that.  The decided rows are
+    written to the shared folder once, unless ``stored`` is false, and every
+    output of the job is derived from them.
+    """
+    if "refused" in df.columns:
+        reason = F.coalesce("refused", reason)
+    tagged = df.withColumn("reason", reason).drop("refused")
+    if stored:
+        ensure_checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint()
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
@@ -99,10 +109,10 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     ``first_grades`` (assignment_id, student_id, seq) are grades of the same
     batch: later submissions meet graded work.
     """
-    reqs = authorized(requests, profiles, "submit_assignment")
+    reqs = considered(requests, profiles, "submit_assignment")
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
+        "seq", "action", "refused", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "assignment_id").alias("assignment_id"),
         B.text(v, "content").alias("content"),
         B.present(v, "file_url").alias("_file_present"),
@@ -146,16 +156,16 @@ def submit_assignments(requests: DataFrame, profiles: DataFrame, submissions: Da
     return Outcome(
         result=result,
         tables={"assignment_submissions": replace_rows(submissions, merged, ["assignment_id", "student_id"])},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "submit_assignment")]),
+        rejects=_rejects([bad]),
     )
 
 
 def checked_grades(requests: DataFrame, profiles: DataFrame, submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted grades with the submission's assignment and student, rejected ones)."""
-    reqs = authorized(requests, profiles, "grade_submission")
+    reqs = considered(requests, profiles, "grade_submission")
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", "channel", F.col("target_id").alias("id"),
+        "seq", "action", "refused", "received_at", "channel", F.col("target_id").alias("id"),
         B.present(v, "score").alias("_score_present"),
         B.number(v, "score").alias("_score"),
         B.text(v, "feedback").alias("feedback"),
@@ -205,7 +215,7 @@ def grade_submissions(requests: DataFrame, profiles: DataFrame, submissions: Dat
         result=merged.select(F.col("id").alias("submission_id"), "status", "score", "feedback", "graded_at"),
         tables={"assignment_submissions": replace_rows(submissions, merged, ["id"])},
         appends={"xp_events": xp},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "grade_submission")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -216,11 +226,11 @@ def award_xp(requests: DataFrame, profiles: DataFrame) -> Outcome:
 
     A retried request is a separate award.
     """
-    reqs = authorized(requests, profiles, "award_xp")
+    reqs = considered(requests, profiles, "award_xp")
     v = "v"
     amount = B.integer(v, "amount")
     reqs = reqs.select(
-        "seq", "action", "received_at",
+        "seq", "action", "refused", "received_at",
         B.integer(v, "student_id").alias("student_id"),
         amount.try_cast("int").alias("amount"),
         F.coalesce(B.text(v, "reason"), F.lit("")).alias("_xp_reason"),
@@ -239,7 +249,7 @@ def award_xp(requests: DataFrame, profiles: DataFrame) -> Outcome:
     return Outcome(
         result=rows,
         appends={"xp_events": ledger_rows},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "award_xp")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -250,10 +260,10 @@ def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame,
 
     With the ``stored`` RSVPs of earlier runs, the new table holds those too.
     """
-    reqs = authorized(requests, profiles, "rsvp")
+    reqs = considered(requests, profiles, "rsvp")
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
+        "seq", "action", "refused", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "session_id").alias("session_id"), B.text(v, "status").alias("status"),
     )
     known = _ids(sessions, "session_id").withColumn("_known", F.lit(True))
@@ -274,7 +284,7 @@ def upsert_rsvps(requests: DataFrame, profiles: DataFrame, sessions: DataFrame,
     return Outcome(
         result=rsvps,
         tables={"session_rsvps": table},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "rsvp")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -283,11 +293,11 @@ def patch_sessions(requests: DataFrame, profiles: DataFrame, sessions: DataFrame
 
     Columns that are never null reject the request instead.
     """
-    reqs = authorized(requests, profiles, "patch_session")
+    reqs = considered(requests, profiles, "patch_session")
     v = "v"
     patchable = [c for c in sessions.columns if c != "id"]
     dtypes = dict(sessions.dtypes)
-    cols = [F.col("seq"), F.col("action"), F.col("target_id").alias("id")]
+    cols = [F.col("seq"), F.col("action"), F.col("refused"), F.col("target_id").alias("id")]
     for c in patchable:
         cols.append(B.present(v, c).alias(f"_p_{c}"))
         cols.append(_typed(v, c, dtypes[c]).alias(f"_v_{c}"))
@@ -310,7 +320,7 @@ def patch_sessions(requests: DataFrame, profiles: DataFrame, sessions: DataFrame
     return Outcome(
         result=merged.select(F.col("id").alias("session_id"), "meeting_url", "recording_url"),
         tables={"live_sessions": replace_rows(sessions, merged, ["id"])},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "patch_session")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -335,14 +345,14 @@ def create_assignments(requests: DataFrame, profiles: DataFrame, roadmaps: DataF
 
     A ``max_score`` that is no number the column can hold rejects the request.
     """
-    reqs = authorized(requests, profiles, "create_assignment")
+    reqs = considered(requests, profiles, "create_assignment")
     v = "v"
     title = B.text(v, "title")
     max_score = F.when(B.present(v, "max_score"), B.number(v, "max_score").try_cast(schemas.MONEY)).otherwise(
         F.lit(100).cast(schemas.MONEY)
     )
     reqs = reqs.select(
-        "seq", "action", "received_at", title.alias("title"),
+        "seq", "action", "refused", "received_at", title.alias("title"),
         B.integer(v, "roadmap_id").alias("_roadmap_id"),
         B.timestamp(v, "due_at").alias("due_at"),
         max_score.alias("max_score"),
@@ -368,7 +378,7 @@ def create_assignments(requests: DataFrame, profiles: DataFrame, roadmaps: DataF
     return Outcome(
         result=rows,
         appends={"assignments": new_rows},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "create_assignment")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -395,11 +405,11 @@ def plan_changes(reqs: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def staff_plans(requests: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) plan changes that staff ask for."""
-    reqs = authorized(requests, profiles, "set_subscription")
+    reqs = considered(requests, profiles, "set_subscription")
     v = "v"
     status_present = B.present(v, "status")
     reqs = reqs.select(
-        "seq", "action", "received_at", F.col("target_id").alias("student_id"),
+        "seq", "action", "refused", "received_at", F.col("target_id").alias("student_id"),
         B.text(v, "plan").alias("plan"),
         status_present.alias("_status_present"),
         F.when(status_present, B.text(v, "status")).otherwise(F.lit("active")).alias("status"),
@@ -424,11 +434,11 @@ def set_subscriptions(requests: DataFrame, profiles: DataFrame, subscriptions: D
     return Outcome(
         result=merged.select("student_id", "plan", "status", "renews_at"),
         tables={"subscriptions": replace_rows(subscriptions, merged, ["student_id"])},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "set_subscription")]),
+        rejects=_rejects([bad]),
     )
 
 
-def payment_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def payment_rows(requests: DataFrame, stored: bool = True) -> tuple[DataFrame, DataFrame]:
     """(accepted payments, rejected payments) from webhook requests.
 
     Payments carry no idempotency key, so a repeated request bills again.
@@ -450,7 +460,7 @@ def payment_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("student_id").isNull(), "missing student"),
         (F.col("_amount").try_cast(schemas.MONEY).isNull(), "bad amount"),
         (F.col("_amount") == 0, "zero amount"),
-    ))
+    ), stored)
     ok = ok.withColumn("amount", F.col("_amount").try_cast(schemas.MONEY)).withColumn(
         "billed_on", F.to_date(F.col("received_at"))
     )
@@ -487,7 +497,7 @@ def apply_payments(requests: DataFrame, subscriptions: DataFrame) -> Outcome:
 
 def billing_statement(requests: DataFrame) -> DataFrame:
     """Each student's bills, newest first; nothing is totalled."""
-    ok, _ = payment_rows(requests)
+    ok, _ = payment_rows(requests, stored=False)
     bills = ok.select(
         "seq", "student_id", "amount", "currency", "billed_on", "received_at",
         F.concat(F.lit("₹"), plain_number(F.col("amount"))).alias("label"),
@@ -506,10 +516,10 @@ def issue_letters(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame,
     new letters, move the later request to its next attempt; a few rounds
     of this resolve every code (32-bit codes collide rarely).
     """
-    reqs = authorized(requests, profiles, "issue_letter")
+    reqs = considered(requests, profiles, "issue_letter")
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at",
+        "seq", "action", "refused", "received_at",
         B.integer(v, "student_id").alias("student_id"),
         B.integer(v, "roadmap_id").alias("_roadmap_id"),
         F.coalesce(B.text(v, "duration_label"), F.lit("")).alias("duration_label"),
@@ -535,7 +545,7 @@ def issue_letters(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame,
     return Outcome(
         result=rows,
         appends={"recognition_letters": new_letters},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "issue_letter")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -583,13 +593,13 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     the edit, as does a reminder preference outside the allowed values.  So
     does a phone that another profile holds at that moment, earlier edits included.
     """
-    reqs = authorized(requests, profiles, "update_profile")
+    reqs = considered(requests, profiles, "update_profile")
     v = "v"
     allowed = F.array(*[F.lit(c) for c in schemas.SELF_EDITABLE_PROFILE_COLUMNS])
     denied = F.size(F.array_except(F.json_object_keys(F.col("body")), allowed)) > 0
     editable = list(schemas.SELF_EDITABLE_PROFILE_COLUMNS)
     nulled = reduce(or_, [B.is_null(v, c) for c in editable if c != "phone"])
-    cols = [F.col("seq"), F.col("action"), F.col("received_at"), F.col("actor_id"), F.col("target_id").alias("id"),
+    cols = [F.col("seq"), F.col("action"), F.col("refused"), F.col("received_at"), F.col("actor_id"), F.col("target_id").alias("id"),
             denied.alias("_denied"), nulled.alias("_nulled"), B.present(v, "reminder_pref").alias("_pref_present")]
     for c in editable:
         writes = B.text(v, c).isNotNull()
@@ -625,7 +635,7 @@ def update_profiles(requests: DataFrame, profiles: DataFrame) -> Outcome:
     return Outcome(
         result=merged.select("id", *editable, "updated_at"),
         tables={"profiles": replace_rows(profiles, merged, ["id"])},
-        rejects=_rejects([bad, taken, unauthorized(requests, profiles, "update_profile")]),
+        rejects=_rejects([bad, taken]),
     )
 
 
@@ -633,7 +643,7 @@ def _checked_access(reqs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, Da
     """(valid, rejected) role and block changes, whoever asks for them."""
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", "actor_id", F.col("target_id").alias("id"),
+        "seq", "action", "refused", "received_at", "actor_id", F.col("target_id").alias("id"),
         F.when(F.col("action") == "set_role", B.text(v, "role")).alias("_role"),
         F.when(F.col("action") == "set_blocked", B.boolean(v, "blocked")).alias("_blocked"),
     )
@@ -656,7 +666,8 @@ def judged_in_order(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(requests.sparkSession)
     actions = ("set_role", "set_blocked")
-    valid, _ = _checked_access(of_action(requests, *actions).where(F.col("v").isNotNull()), profiles)
+    usable = of_action(requests, *actions).where(F.col("v").isNotNull())
+    valid, _ = _checked_access(usable.withColumn("refused", F.lit(None).cast("string")), profiles)
     edits = valid.select("seq", "action", "actor_id", "id", F.col("_role").alias("role"), F.col("_blocked").alias("blocked"),
                          F.lit(True).alias("granted")).checkpoint()
     while True:
@@ -669,7 +680,7 @@ def judged_in_order(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
     """Admin role changes and staff block/unblock requests, by profile id from the path."""
-    ok, bad = _checked_access(authorized(requests, profiles, "set_role", "set_blocked"), profiles)
+    ok, bad = _checked_access(considered(requests, profiles, "set_role", "set_blocked"), profiles)
     patch = ok.groupBy("id").agg(
         F.max_by("_role", F.when(F.col("_role").isNotNull(), F.col("seq"))).alias("_role"),
         F.max_by("_blocked", F.when(F.col("_blocked").isNotNull(), F.col("seq"))).alias("_blocked"),
@@ -687,7 +698,7 @@ def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
     return Outcome(
         result=merged.select("id", "role", "blocked", "updated_at"),
         tables={"profiles": replace_rows(profiles, merged, ["id"])},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "set_role", "set_blocked")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -696,10 +707,10 @@ def set_access(requests: DataFrame, profiles: DataFrame) -> Outcome:
 def new_enrollments(requests: DataFrame, profiles: DataFrame, enrollments: DataFrame,
                     roadmaps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new enrollment rows with the ``seq`` of their request, rejected requests)."""
-    reqs = authorized(requests, profiles, "enroll")
+    reqs = considered(requests, profiles, "enroll")
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
+        "seq", "action", "refused", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "roadmap_id").alias("roadmap_id"),
     )
     known = _ids(roadmaps, "roadmap_id").withColumn("_known", F.lit(True))
@@ -720,7 +731,7 @@ def enroll_students(requests: DataFrame, profiles: DataFrame, enrollments: DataF
     return Outcome(
         result=new.select("student_id", "roadmap_id", "enrolled_at"),
         appends={"enrollments": new.drop("seq")},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "enroll")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -731,10 +742,10 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
     The module's own roadmap is not checked.  Where ``enrollments`` has a
     ``seq``, that row counts for later requests only.
     """
-    reqs = authorized(requests, profiles, "set_module_status")
+    reqs = considered(requests, profiles, "set_module_status")
     v = "v"
     reqs = reqs.select(
-        "seq", "action", "received_at", F.col("actor_id").alias("student_id"),
+        "seq", "action", "refused", "received_at", F.col("actor_id").alias("student_id"),
         B.integer(v, "roadmap_id").alias("roadmap_id"),
         B.integer(v, "module_id").alias("module_id"),
         B.text(v, "status").alias("status"),
@@ -760,7 +771,7 @@ def set_module_status(requests: DataFrame, profiles: DataFrame, enrollments: Dat
     return Outcome(
         result=merged.select("enrollment_id", "module_id", "status", "updated_at"),
         tables={"module_progress": replace_rows(module_progress, merged, ["enrollment_id", "module_id"])},
-        rejects=_rejects([bad, unauthorized(requests, profiles, "set_module_status")]),
+        rejects=_rejects([bad]),
     )
 
 
@@ -772,7 +783,7 @@ def read_cursors(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(student_id, seq, seen_at) of each student's last valid read request by seq, and the invalid requests."""
     reqs = of_action(requests, "mark_read").where(F.col("actor_id").isNotNull() & F.col("v").isNotNull())
     reqs = reqs.select("seq", "action", "actor_id", B.integer("v", "seen_at").alias("_ms"))
-    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.col("_ms").between(-LAST_MILLIS, LAST_MILLIS), F.lit(False)), "bad seen_at")))
+    ok, bad = _split(reqs, _first_failure((~F.coalesce(F.col("_ms").between(-LAST_MILLIS, LAST_MILLIS), F.lit(False)), "bad seen_at")), stored=False)
     rows = ok.select(F.col("actor_id").alias("student_id"), "seq", F.timestamp_millis("_ms").alias("seen_at"))
     return last_cursors(rows), bad
 
