@@ -77,7 +77,3 @@ def progress_pct(done: Column, total: Column) -> Column:
     d = F.coalesce(done.cast("bigint"), F.lit(0))
     t = total.cast("bigint")
     return F.when(t > 0, int_div(F.lit(200) * d + t, F.lit(2) * t)).otherwise(F.lit(0)).cast("int")
-
-
-def epoch_millis_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

@@ -209,8 +209,3 @@ def owned_rows(tables: dict[str, DataFrame], viewers: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def owned_extract(tables: dict[str, DataFrame], viewers: DataFrame) -> DataFrame:
-    """Per viewer and owned table, the number of rows the viewer may read."""
-    return owned_rows(tables, viewers).groupBy("table_name", "viewer_id").agg(F.count(F.lit(1)).alias("rows"))

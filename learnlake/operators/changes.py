@@ -508,7 +508,7 @@ def billing_statement(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- letters
 
 def issue_letters(requests: DataFrame, profiles: DataFrame, roadmaps: DataFrame, letters: DataFrame,
-                  director_name: str = DEFAULT_DIRECTOR, salt: str = "learnlake-letters") -> Outcome:
+                  director_name: str = DEFAULT_DIRECTOR, salt: str = "") -> Outcome:
     """Issue letters with codes 'RL-' + 8 upper-case hex digits, unique among all letters.
 
     A code is a hash of the salt, the request and an attempt number, so a

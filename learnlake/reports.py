@@ -375,9 +375,10 @@ def billing_statement(spark, root):
 
 
 def issue_letters(spark, root):
+    """Issue letters; whoever knows the salt can compute codes, so give the session a secret ``learnlake.letters.salt``."""
     c = _cat(spark, root)
-    return _publish(spark, "issue_letters", changes.issue_letters(c.api_requests, c.profiles, c.roadmaps,
-                                                                  c.recognition_letters))
+    salt = spark.conf.get("learnlake.letters.salt", "")
+    return _publish(spark, "issue_letters", changes.issue_letters(c.api_requests, c.profiles, c.roadmaps, c.recognition_letters, salt=salt))
 
 
 def update_profiles(spark, root):

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from learnlake.functions import body as B
-from learnlake.functions.text import plain_number, safe_name, uri_component
+from learnlake.functions.text import initial, plain_number, safe_name, status_label, uri_component
 from learnlake.functions.time import as_of_lit, due_label, progress_pct
 
 
@@ -31,6 +31,16 @@ def test_text_helpers(spark):
     assert tuple(r) == ("85.5", "100", "a%20b!'()~*%2B%C3%A9", "my_file_.pdf")
 
 
+def test_initials_and_status_labels(spark):
+    df = spark.createDataFrame([("  ännie", "past_due"), ("  ", ""), (None, None)], "name string, status string")
+    assert [tuple(r) for r in df.select(initial(F.col("name")), status_label(F.col("status"))).collect()] == [("Ä", "Past_due"), ("S", ""), ("S", None)]
+
+
+def test_form_text_loses_the_space_around_it(spark):
+    df = spark.createDataFrame([(" \t a b\u00a0\n",), ("",), (None,)], "s string")
+    assert [r[0] for r in df.select(B.trimmed(F.col("s"))).collect()] == ["a b", "", None]
+
+
 def test_body_values_keep_their_json_types(spark):
     bodies = [
         '{"a": 6699279218266331389, "n": "15", "d": "499.00", "x": 12.5, "t": true, "s": "true", "z": null}',
