@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.functions.time import as_of_lit
-from learnlake.operators.ordering import score_ranks, small_position
+from learnlake.operators.ordering import rank_desc, small_position, sorted_rank
 from learnlake.operators.xp import xp_figures, xp_ledger
-from learnlake.session import ensure_checkpoint_dir
 
 
 def upcoming_sessions(sessions: DataFrame, as_of=None) -> DataFrame:
@@ -84,16 +83,13 @@ def pending_counts(profiles: DataFrame, submissions: DataFrame) -> DataFrame:
 def xp_standing(xp_events: DataFrame, as_of=None, stored: bool = True) -> DataFrame:
     """Per user with XP: total, rolling-week sum and rank among all XP holders (staff included).
 
-    The ledger is read once: the per-user figures are checkpointed to the
-    shared folder (one row per user, far smaller than the ledger), and the
-    rank is computed from that copy and joined back on the total.  Without
-    ``stored`` nothing runs before the result is used, so it can stand in a view.
+    The ledger is read once: the per-user figures are sorted into the shared
+    folder (one row per user, far smaller than the ledger) and ranked there.
+    Without ``stored`` nothing runs before the result is used, so it can stand
+    in a view.
     """
     figs = xp_figures(xp_ledger(xp_events), as_of)
-    if stored:
-        ensure_checkpoint_dir(xp_events.sparkSession)
-        figs = figs.checkpoint(eager=True)
-    return figs.join(score_ranks(figs.select("total_xp"), "total_xp"), "total_xp", "left")
+    return sorted_rank(figs, "total_xp") if stored else rank_desc(figs, "total_xp")
 
 
 def dashboard_stats(profiles: DataFrame, xp_events: DataFrame, submissions: DataFrame,

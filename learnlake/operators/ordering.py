@@ -8,10 +8,13 @@ numbers in a distributed way:
   each sorted partition, and adds the row counts of all earlier partitions.
   The numbered frame is checkpointed to the shared folder first, so a retried
   task can never see other partition bounds than the offsets were built from.
-* ``rank_desc`` ranks by a numeric score with ties sharing a rank.  It counts
-  rows per distinct score (map-side combined, so a hot score is cheap), ranks
-  the distinct scores in value buckets of bounded width, and joins the rank
-  back by score.
+* ``sorted_rank`` ranks by a score with ties sharing a rank, from the same kind
+  of sort.  A score that many rows share may run over several partitions; the
+  rank at which it began is carried on to the later ones.
+* ``rank_desc`` gives the same ranks without running anything beforehand, for
+  use in views.  It counts rows per distinct score (map-side combined, so a hot
+  score is cheap), ranks the distinct scores in value buckets of bounded width,
+  and joins the rank back by score.
 
 Small catalog tables use plain windows: their size is fixed.
 """
@@ -104,6 +107,27 @@ def rank_desc(df: DataFrame, score: str, rank: str = "rank") -> DataFrame:
     return df.join(score_ranks(df.select(score), score, rank), score, "left")
 
 
+def sorted_rank(df: DataFrame, score: str, rank: str = "rank") -> DataFrame:
+    """Add ``rank``: 1 + the number of rows of ``df`` with a strictly larger ``score``; NULL for a NULL score.
+
+    Rows with one score are told apart by their hash in the sort, so a score
+    that most rows share is spread over many tasks.
+    """
+    rows = _numbered(df, [F.desc(score), F.xxhash64(*df.columns)], "_pos")
+    # one row a sorted partition: the scores at both ends, and where the last one begins
+    edges = rows.groupBy("_pid").agg(
+        F.min("_pos").alias("_begin"), F.max(F.struct(score))[score].alias("_top"), F.min(F.struct(score, "_pos")).alias("_last"))
+    edges = edges.select("_pid", "_begin", "_top", F.struct(
+        F.col("_last")[score].alias("score"), F.min("_last._pos").over(Window.partitionBy(F.col("_last")[score])).alias("start")).alias("_run"))
+    before = F.lag("_run").over(Window.orderBy("_pid"))
+    goes_on = before.isNotNull() & before["score"].eqNullSafe(F.col("_top"))
+    edges = edges.select("_pid", "_begin", F.when(goes_on, before["start"]).otherwise(F.col("_begin")).alias("_first"))
+    within = F.rank().over(Window.partitionBy("_pid").orderBy(F.desc(score)))
+    ranked = rows.withColumn("_within", within).join(F.broadcast(edges), "_pid")
+    place = F.when(F.col("_within") == 1, F.col("_first")).otherwise(F.col("_begin") + F.col("_within") - 1)
+    return ranked.select(*df.columns, F.when(F.col(score).isNotNull(), place).cast("bigint").alias(rank))
+
+
 def last_so_far(rows: DataFrame, group: str, order: str, columns: list[str], width: int = 1 << 16) -> DataFrame:
     """Replace each of ``columns`` by its last value in the ``group``, up to and including the row, that isn't NULL.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from learnlake.operators import dashboard, xp
-from learnlake.operators.ordering import global_position, group_position, rank_desc
+from learnlake.operators.ordering import global_position, group_position, rank_desc, sorted_rank
 from tests.tables import table, ts
 
 AS_OF = "2024-01-20 00:00:00"
@@ -60,9 +60,9 @@ def test_distributed_rank_and_positions_match_windows(spark):
     df = spark.range(0, 3000).select(
         F.col("id"), (F.col("id") % 37 - 18).alias("score"), (F.col("id") % 7).alias("grp")
     ).repartition(5)
-    ranked = rank_desc(df, "score").select("id", "rank")
     expect = df.selectExpr("id", "rank() over (order by score desc) as rank")
-    assert sorted(ranked.collect()) == sorted(expect.collect())
+    for ranked in (rank_desc(df, "score"), sorted_rank(df, "score")):
+        assert sorted(ranked.select("id", "rank").collect()) == sorted(expect.collect())
     pos = global_position(df, [F.desc("score"), F.asc("id")]).select("id", "position")
     expect = df.selectExpr("id", "row_number() over (order by score desc, id) as position")
     assert sorted(pos.collect()) == sorted(expect.collect())
@@ -74,6 +74,27 @@ def test_distributed_rank_and_positions_match_windows(spark):
 def test_wide_scores_rank_across_buckets(spark):
     scores = [5, 5, 3_000_000, -7_000_000, 0, 1 << 40, 3_000_000]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "id long, score long")
-    ranked = dict((r.id, r.rank) for r in rank_desc(df, "score").collect())
     want = {i: 1 + sum(1 for t in scores if t > s) for i, s in enumerate(scores)}
-    assert ranked == want
+    for ranked in (rank_desc(df, "score"), sorted_rank(df, "score")):
+        assert dict((r.id, r.rank) for r in ranked.collect()) == want
+
+
+def test_a_score_that_most_rows_share_is_ranked_in_many_tasks(spark):
+    score = F.when(F.col("id") % 10 > 0, 7).when(F.col("id") < 20_000, F.col("id") % 50).otherwise(F.lit(None))
+    df = spark.range(0, 40_000, 1, 4).select("id", score.cast("long").alias("score"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = sorted_rank(df, "score")
+        holders = ranked.where("score = 7").select(F.spark_partition_id()).distinct().count()
+        expect = df.selectExpr("id", "if(score is null, null, rank() over (order by score desc)) as rank")
+        assert ranked.select("id", "rank").exceptAll(expect).isEmpty() and ranked.count() == 40_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert holders > 2
+
+
+def test_ranks_of_no_rows_and_of_equal_rows(spark):
+    none = spark.createDataFrame([], "id long, score long")
+    assert sorted_rank(none, "score").collect() == []
+    same = spark.createDataFrame([(1, 5), (1, 5), (2, 4)], "id long, score long")
+    assert sorted((r.id, r.rank) for r in sorted_rank(same, "score").collect()) == [(1, 1), (1, 1), (2, 3)]
