@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from learnlake import schemas
 from learnlake.functions import body as B
+from learnlake.operators.catalog import BROADCAST_BYTES, estimated_bytes
+from learnlake.operators.ordering import last_so_far
 from learnlake.sources.requests import of_action, with_body
 
 # Actions anyone may call, signed in or not.
@@ -56,28 +58,39 @@ def verdict_columns(action: Column) -> tuple[Column, Column]:
     return status, reason
 
 
+def _states_then(requests: DataFrame, actors: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """The requests with their actor's profile as it was when each came.
+
+    Profiles, changes and requests are put in one order and the last known
+    state is carried on, so one actor's requests are spread over many tasks,
+    however many they are.  Requests without an actor are treated alike.
+    """
+    known = actors.where(F.col("actor_id").isNotNull()).withColumn("_at", F.lit(-(1 << 62)))
+    steps = requests.withColumns({"_at": F.col("seq") * 2, "_asked": F.lit(True)}).unionByName(known, allowMissingColumns=True)
+    if changes is not None:
+        # a change counts from the next request on
+        steps = steps.unionByName(changes.select(
+            F.col("id").alias("actor_id"), F.col("role").alias("_actor_role"), F.col("blocked").alias("_actor_blocked"),
+            (F.col("seq") * 2 + 1).alias("_at")), allowMissingColumns=True)
+    return last_so_far(steps, "actor_id", "_at", ["_actor_role", "_actor_blocked", "_actor_known"]).where("_asked").drop("_at", "_asked")
+
+
 def with_verdict(requests: DataFrame, profiles: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-    """Add ``status`` and ``reason`` to each request (left join on the actor); judged requests keep theirs.
+    """Add ``status`` and ``reason`` to each request; judged requests keep theirs.
 
     With ``changes`` of access (seq, id, role, blocked; NULL: as before), each
-    request meets its actor as the changes before it left them.
+    request meets its actor as the changes before it left them.  Without, a
+    small table of profiles is sent to the requests instead of sorting them.
     """
     if {"status", "reason"} <= set(requests.columns):
         return requests
-    joined = requests.join(_actor_profiles(profiles), "actor_id", "left")
-    if changes is not None:
-        # one row a changed profile, with the few changes that staff made to it
-        past = changes.groupBy(F.col("id").alias("actor_id")).agg(
-            F.sort_array(F.collect_list(F.struct("seq", "role", "blocked"))).alias("_past"))
-
-        def then(name: str) -> Column:
-            earlier = F.filter("_past", lambda x: (x["seq"] < F.col("seq")) & x[name].isNotNull())
-            return F.coalesce(F.try_element_at(earlier, F.lit(-1))[name], F.col(f"_actor_{name}"))
-
-        joined = joined.join(past, "actor_id", "left").withColumns(
-            {"_actor_role": then("role"), "_actor_blocked": then("blocked")}).drop("_past")
+    actors = _actor_profiles(profiles)
+    if changes is None and estimated_bytes(actors) <= BROADCAST_BYTES:
+        met = requests.join(F.broadcast(actors), "actor_id", "left")
+    else:
+        met = _states_then(requests, actors, changes)
     status, reason = verdict_columns(F.col("action"))
-    return joined.withColumn("status", status).withColumn("reason", reason).drop(
+    return met.withColumn("status", status).withColumn("reason", reason).drop(
         "_actor_role", "_actor_blocked", "_actor_known"
     )
 

@@ -133,13 +133,14 @@ def last_so_far(rows: DataFrame, group: str, order: str, columns: list[str], wid
 
     ``order`` is a column of unique whole numbers.  Rows are taken in chunks
     of ``width`` numbers, and the last values of earlier chunks are carried
-    on, so a hot group is spread over many tasks.
+    on, so a hot group is spread over many tasks.  Rows without a group
+    are kept, but nothing is carried on to them.
     """
     rows = rows.withColumn("_chunk", F.floor(F.col(order) / width))
     ends = rows.groupBy(group, "_chunk").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in columns])
     earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(group, "_chunk", *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in columns])
     within = Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = rows.join(carried, [group, "_chunk"]).withColumns(
+    out = rows.join(carried, [group, "_chunk"], "left").withColumns(
         {c: F.coalesce(F.last(c, ignorenulls=True).over(within), F.col(f"_before_{c}")) for c in columns})
     return out.drop("_chunk", *[f"_before_{c}" for c in columns])
