@@ -14,7 +14,7 @@ phrase instead of byte by byte:
 
 Texts travel in packed blocks; starts and passages as packed hashes, each
 distinct one once a block, so a passage that many documents share costs one
-entry a block.  Hashes have 64 bits (128 for contexts).
+entry a block.  What is taken for equal agrees in 128 bits of hashes.
 
 Defined cases: null and empty texts have no bytes and lose none.  Shorter
 texts lose nothing.  Passages never cross texts.  Repeated rows are copies of
@@ -102,6 +102,11 @@ class Parse:
         context = self.hash(self.first, np.minimum(self.at + self.length, self.end))
         return np.stack([follows, context], 1)
 
+    def passages(self, at: np.ndarray) -> np.ndarray:
+        """Two independent hashes of each passage that starts in ``at``."""
+        ends = at + self.length
+        return np.stack([self.hash(at, ends), StretchHash(self.data, second=True)(at, ends)], 1)
+
     def unsettled(self, state: np.ndarray) -> np.ndarray:
         """Starts of the passages to compare one by one."""
         dead = np.append(np.where(state == DEAD, self.at, np.iinfo(np.int64).max // 2), np.iinfo(np.int64).max // 2)
@@ -153,7 +158,7 @@ def _judge_starts(rows: np.ndarray, often: np.ndarray) -> np.ndarray:
 
 def _judge_passages(rows: np.ndarray, often: np.ndarray) -> np.ndarray:
     """Whether each passage occurs twice among all that share a bucket."""
-    _, number = np.unique(rows[:, 0], return_inverse=True)
+    number = _distinct(rows)[2]
     return (np.bincount(number, often)[number] > 1).astype(np.uint8)
 
 
@@ -213,6 +218,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", length: int = LENG
     keyed.mapInArrow(pack, f"block long, bytes long, keys array<{key_type.simpleString()}>, offsets binary, data binary").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     buckets = 1 + (blocks.agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES
+    # a text has more passages than phrase starts
+    passage_buckets = 2 * buckets
 
     def parses(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Parse]]:
         for batch in batches:
@@ -227,13 +234,13 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", length: int = LENG
     def ask_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, parse in parses(batches):
             at = parse.unsettled(_answers(parse.starts(), buckets, row["starts"]))
-            yield from _ask(row["block"], parse.hash(at, at + length), buckets)
+            yield from _ask(row["block"], parse.passages(at), passage_buckets)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, parse in parses(batches):
             state = _answers(parse.starts(), buckets, row["starts"])
             at = parse.unsettled(state)
-            again = _answers(parse.hash(at, at + length), buckets, row["passages"]) > 0
+            again = _answers(parse.passages(at), passage_buckets, row["passages"]) > 0
             gone = parse.removed(state, at[again])
             spans, kept, bounds = [], [], parse.offsets
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
@@ -250,7 +257,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", length: int = LENG
     starts = _judged(text.mapInArrow(ask_starts, question), _judge_starts, 2, f"{folder}/starts").withColumnRenamed("replies", "starts")
     met = F.coalesce("starts", F.array().cast("array<struct<bucket:long,found:binary>>")).alias("starts")
     asked = text.join(starts, "block", "left").select("block", "offsets", "data", met).mapInArrow(ask_passages, question)
-    passages = _judged(asked, _judge_passages, 1, f"{folder}/passages").withColumnRenamed("replies", "passages")
+    passages = _judged(asked, _judge_passages, 2, f"{folder}/passages").withColumnRenamed("replies", "passages")
     return (blocks.join(starts, "block", "left").join(passages, "block", "left")
             .select("block", "keys", "offsets", "data", met, F.coalesce("passages", F.array().cast("array<struct<bucket:long,found:binary>>")).alias("passages"))
             .mapInArrow(cut, f"`{key}` {key_type.simpleString()}, n_bytes long, spans array<struct<begin:long,end:long>>, kept binary"))

@@ -27,7 +27,7 @@ BATCH_ROWS = 1000
 # stretch be read off two prefix sums.
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_CODES, _MORE_BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @dataclass
@@ -119,12 +119,16 @@ def _powers(size: int) -> list[np.ndarray]:
 
 
 class StretchHash:
-    """64-bit hashes of arbitrary stretches of a byte array, from prefix sums modulo 2^64."""
+    """64-bit hashes of arbitrary stretches of a byte array, from prefix sums modulo 2^64.
 
-    def __init__(self, data: np.ndarray):
+    ``second`` gives hashes that are independent of the usual ones; both together have 128 bits.
+    """
+
+    def __init__(self, data: np.ndarray, second: bool = False):
         up, self._down = _powers(len(data) + 1)
         self._prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * up[: len(data)], dtype=np.uint64, out=self._prefix[1:])
+        codes = _MORE_BYTE_CODES if second else _BYTE_CODES
+        np.cumsum(codes[data] * up[: len(data)], dtype=np.uint64, out=self._prefix[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._prefix[ends] - self._prefix[starts]) * self._down[starts])

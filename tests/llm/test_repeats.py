@@ -57,5 +57,10 @@ def test_whole_documents(spark, sf_dir):
     assert [got[i] for i in rows.doc_id] == plain_removal(rows.text)
 
 
+def test_passages_with_one_equal_hash_are_told_apart():
+    rows = np.array([[5, 1], [5, 2], [6, 1], [5, 2], [7, 7]], np.uint64)
+    assert repeats._judge_passages(rows, np.array([1, 1, 1, 1, 2])).tolist() == [0, 1, 0, 1, 1]
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
