@@ -2,8 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from learnlake.functions.body import text
 from learnlake.operators import access
-from tests.tables import table
+from tests.tables import requests, table
 
 ACTIONS = ["payment", "submit_assignment", "grade", "set_role", "rsvp", "create_assignment"]
 
@@ -12,21 +15,21 @@ def made_log():
     """Made-up people, requests (half of them by one actor, some by nobody) and changes of access."""
     rng = random.Random(4)
     people = {i: {"id": i, "role": rng.choice(["student", "instructor", "admin"]), "blocked": i % 9 == 0} for i in range(1, 30)}
-    requests, changes = [], []
+    asked, changes = [], []
     for seq in range(0, 60_000, 20):
         actor = 7 if rng.random() < 0.5 else rng.choice([None, None, *range(1, 35)])
-        requests.append((seq, actor, rng.choice(ACTIONS)))
+        asked.append((seq, actor, rng.choice(ACTIONS)))
         if rng.random() < 0.05:
             role, blocked = rng.choice([("student", None), ("admin", None), (None, True), (None, False)])
             changes.append((seq, rng.choice([7, *people]), role, blocked))
-    return people, requests, changes
+    return people, asked, changes
 
 
-def plain_verdicts(people, requests, changes):
+def plain_verdicts(people, asked, changes):
     state = {i: [p["role"], p["blocked"]] for i, p in people.items()}
     due = {seq: (who, role, blocked) for seq, who, role, blocked in changes}
     out = {}
-    for seq, actor, action in requests:
+    for seq, actor, action in asked:
         role, blocked = state.get(actor, (None, None))
         if action == "payment":
             out[seq] = (200, "public")
@@ -47,15 +50,29 @@ def plain_verdicts(people, requests, changes):
 
 
 def test_verdicts_follow_changes_of_access(spark, monkeypatch):
-    people, requests, changes = made_log()
+    people, asked, changes = made_log()
     profiles = table(spark, "profiles", list(people.values()))
-    log = spark.createDataFrame(requests, "seq long, actor_id long, action string")
+    log = spark.createDataFrame(asked, "seq long, actor_id long, action string")
     edits = spark.createDataFrame(changes, "seq long, id long, role string, blocked boolean")
     got = access.with_verdict(log, profiles, edits)
-    assert {r.seq: (r.status, r.reason) for r in got.collect()} == plain_verdicts(people, requests, changes)
+    assert {r.seq: (r.status, r.reason) for r in got.collect()} == plain_verdicts(people, asked, changes)
 
-    want = plain_verdicts(people, requests, [])
+    want = plain_verdicts(people, asked, [])
     for bound in (access.BROADCAST_BYTES, 0):
         monkeypatch.setattr(access, "BROADCAST_BYTES", bound)
         rows = access.authorize_requests(log, profiles).collect()
-        assert len(rows) == len(requests) and {r.seq: (r.status, r.reason) for r in rows} == want
+        assert len(rows) == len(asked) and {r.seq: (r.status, r.reason) for r in rows} == want
+
+
+def test_request_bodies_survive_the_merge_with_many_profiles(spark, monkeypatch):
+    people = table(spark, "profiles", [{"id": 1, "role": "admin"}, {"id": 2, "role": "student"}])
+    log = requests(spark, [
+        {"seq": 1, "actor_id": 1, "action": "set_role", "body": '{"role": "instructor"}'},
+        {"seq": 2, "actor_id": 2, "action": "set_role", "body": '{"role": "admin"}'},
+        {"seq": 3, "actor_id": None, "action": "set_role", "body": '{"role": "admin"}'},
+        {"seq": 4, "actor_id": 1, "action": "set_role", "body": "{"},
+    ])
+    monkeypatch.setattr(access, "BROADCAST_BYTES", 0)
+    judged = access.considered(log, people, "set_role").select("seq", "refused", text(F.col("v"), "role").alias("role"))
+    assert sorted(tuple(r) for r in judged.collect()) == [
+        (1, None, "instructor"), (2, "role", "admin"), (3, "no actor", "admin"), (4, "bad body", None)]
