@@ -37,6 +37,28 @@ def test_quality_of_odd_texts(spark, odd):
     assert (quality.score_quality(odd, unlabelled).where("doc_id > 3").toPandas().score > 0.99).all()
 
 
+def test_quality_weighs_every_pair():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 3))
+    good = x @ [2, -1, 0] + rng.normal(size=2000) > 1
+    ranking = quality.fit_pairs(x, good)
+    z = ranking.standardized(x)
+    # the gradient of the loss over all pairs, listed one by one, vanishes
+    wrong = 1 / (1 + np.exp((z[good] @ ranking.weights)[:, None] - z[~good] @ ranking.weights))
+    gradient = (wrong.sum(0) @ z[~good] - wrong.sum(1) @ z[good]) / wrong.size + 1e-3 * ranking.weights
+    assert np.abs(gradient).max() < 5e-4
+
+
+def test_quality_is_learned_from_all_labelled_documents(spark):
+    # made-up texts: digits are more frequent in later ones, and every seventh label is wrong
+    documents = spark.range(20_000).selectExpr(
+        "id doc_id", "concat(repeat('word ', 20 + int(id * 7919 % 101)), repeat('7', int(id / 200)), ' ', repeat('x', int(id * 31 % 97))) text")
+    labels = documents.selectExpr("doc_id", "int((doc_id < 14000) != (doc_id % 7 = 0)) quality")
+    scores = quality.score_quality(documents, quality.train(documents, labels), keep=["doc_id"])
+    below = scores.where(F.col("score") < quality.CUT).count()
+    assert abs(below - labels.where("quality = 0").count()) <= 10
+
+
 def test_a_rare_label_is_learned(spark):
     # made-up texts: 3 bad ones among 30000 labelled, and labels of documents that don't exist
     good = lambda i: f"The house number {i} stands near a river, and people like it."
