@@ -102,13 +102,16 @@ def least_matches(percent: int, miss: float) -> tuple[int, ...]:
     return tuple(least)
 
 
-def likely(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Numbers of the rows of ``a`` and ``b`` (signatures) that may be similar enough."""
-    left = np.arange(len(b))
-    matches = np.zeros(len(b), np.int64)
+def likely(a: np.ndarray, b: np.ndarray, percent: int, left: np.ndarray | None = None) -> np.ndarray:
+    """Numbers of the rows of ``a`` and ``b`` (signatures) that may be similar enough; ``a`` may be one row for all.
+
+    ``left`` limits the rows looked at.
+    """
+    left = np.arange(len(b)) if left is None else left
+    matches = np.zeros(len(left), np.int64)
     for step, least in enumerate(least_matches(percent, MISS)):
         part = slice(step * BATCH, (step + 1) * BATCH)
-        matches += (a[left, part] == b[left, part]).sum(1)
+        matches += np.count_nonzero((a[part] if a.ndim == 1 else a[left, part]) == b[left, part], axis=1)
         left, matches = left[matches >= least], matches[matches >= least]
     return left
 
@@ -149,7 +152,7 @@ def _connect(rows: pa.Table, percent: int) -> pa.Table:
         across = len(np.unique(side)) > 1
         for i in range(len(sets) - 1):
             others = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & (side[i + 1 :] != side[i] if across else True))
-            for j in others[likely(np.broadcast_to(values[i], (len(others), _VALUES)), values[others], percent)]:
+            for j in likely(values[i], values, percent, others):
                 if group[i] != group[j] and similar(sets[i], sets[j], percent):
                     found.append((group[i], group[j]))
                     group[group == max(group[i], group[j])] = min(group[i], group[j])
@@ -180,7 +183,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", percent: int = PERCEN
     texts = documents.select(F.col(key).alias("doc"), "text")
     sketches = map_texts(texts, "n long, name binary, bands array<long>", _sketch, keep=["doc"]).checkpoint()
     classes = (sketches.where("name is not null and doc is not null").groupBy("name")
-               .agg(F.min("doc").alias("rep"), F.first("n").alias("n"), F.first("bands").alias("bands")))
+               .agg(F.min("doc").alias("rep"), F.first("n").alias("n"), F.first("bands").alias("bands")).checkpoint())
     banded = classes.select("rep", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("members")).where("members > 1")
     pair = [F.col("rep").alias("a"), F.col("hub").alias("b")]
@@ -193,14 +196,14 @@ def near_copies(documents: DataFrame, key: str = "doc_id", percent: int = PERCEN
              .mapInArrow(lambda batches: _confirm(batches, percent), "a long, b long").checkpoint())
     groups = components(links)
 
-    labels = classes.select("rep", "n").join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "rep", "n", F.coalesce("root", "rep").alias("label"))
-    labelled = banded.join(labels, "rep")
+    labels = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "rep", "n", "bands", F.coalesce("root", "rep").alias("label")).checkpoint()
+    labelled = labels.select("rep", "label", F.explode("bands").alias("band"))
     # with two members only, the one pair there is was compared
     apart = (labelled.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
              .where("members > 2 and low < high"))
     hoods = components(labelled.join(apart.select("band", "hub"), "band").where("rep <> hub").select(*pair))
-    more = (_blocks(hoods, labels).join(packed.withColumnRenamed("doc", "rep"), "rep")
+    more = (_blocks(hoods, labels.drop("bands")).join(packed.withColumnRenamed("doc", "rep"), "rep")
             .select("task.*", "hood", "block", "rep", "label", "set", "signature")
             .groupBy("at", "i", "j").applyInArrow(lambda rows: _connect(rows, percent), "a long, b long").checkpoint())
     if not more.isEmpty():

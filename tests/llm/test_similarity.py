@@ -1,6 +1,7 @@
 """The similarity join agrees with comparing all pairs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from learnlake.llm import components, similarity
@@ -64,7 +65,19 @@ def test_empty_table(spark):
     assert similarity.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("chunk", [components.CHUNK_EDGES, 20])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, chunk):
+    monkeypatch.setattr(components, "CHUNK_EDGES", chunk)
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2)]
     found = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 150)}}
+
+
+def test_small_graphs_take_few_jobs(spark):
+    edges = spark.range(3000).selectExpr("id * 7919 % 3001 a", "(id + 1) * 7919 % 3001 b").checkpoint()
+    spark.sparkContext.setJobGroup("chain", "one long chain in random order")
+    try:
+        assert components.components(edges).where("root = 0").count() == 3001
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 15
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
