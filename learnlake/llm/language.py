@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from learnlake.llm.ngrams import fit_logistic, has_letter, labelled_ngrams, margins, ngram_shares, row_weights
+from learnlake.llm.ngrams import fit_logistic, has_letter, learn_from_ngrams, margins, ngram_shares, row_weights
 from learnlake.llm.text_bytes import Chunk, map_texts
 
 UNKNOWN = "und"
@@ -75,15 +75,18 @@ class LanguageModel:
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "lang",
           sample_size: int = SAMPLE_SIZE) -> LanguageModel:
     """Fit on some ``sample_size`` documents that ``labels`` gives a language; every language is among them."""
-    x, names = labelled_ngrams(documents, labels, key, label, sample_size)
-    languages = sorted(set(names))
-    code = codewords(len(languages))
-    y = code[[languages.index(name) for name in names]].reshape(len(names), code.shape[1])
-    row_weight = row_weights(names)
-    weights = fit_logistic(x, y, row_weight)
-    right = np.average((margins(x, weights) > 0) == (y > 0), axis=0, weights=row_weight) if len(x) else np.zeros(code.shape[1])
-    trust = np.log((right + 0.01) / (1.01 - right)).clip(0.1)
-    return LanguageModel(languages, code, weights, trust)
+
+    def fit(x: np.ndarray, names: np.ndarray) -> LanguageModel:
+        languages = sorted(set(names))
+        code = codewords(len(languages))
+        y = code[[languages.index(name) for name in names]].reshape(len(names), code.shape[1])
+        row_weight = row_weights(names)
+        weights = fit_logistic(x, y, row_weight)
+        right = np.average((margins(x, weights) > 0) == (y > 0), axis=0, weights=row_weight) if len(x) else np.zeros(code.shape[1])
+        trust = np.log((right + 0.01) / (1.01 - right)).clip(0.1)
+        return LanguageModel(languages, code, weights, trust)
+
+    return learn_from_ngrams(documents, labels, key, label, sample_size, fit)
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnlake.llm.ngrams import fit_logistic, labelled_ngrams, margins, ngram_shares, row_weights
+from learnlake.llm.ngrams import fit_logistic, learn_from_ngrams, margins, ngram_shares, row_weights
 from learnlake.llm.text_bytes import SPACE, Chunk, map_texts, per_text, runs
 from learnlake.session import ensure_checkpoint_dir
 
@@ -59,9 +59,12 @@ class DomainModel:
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "lang",
           sample_size: int = SAMPLE_SIZE) -> DomainModel:
     """Fit on some ``sample_size`` documents that ``labels`` puts into a domain; every domain is among them."""
-    x, names = labelled_ngrams(documents, labels, key, label, sample_size)
-    domains = sorted(set(names))
-    return DomainModel(domains, fit_logistic(x, np.array(names)[:, None] == np.array(domains)[None], row_weights(names)) if domains else np.zeros((1, 0)))
+
+    def fit(x: np.ndarray, names: np.ndarray) -> DomainModel:
+        domains = sorted(set(names))
+        return DomainModel(domains, fit_logistic(x, np.array(names)[:, None] == np.array(domains)[None], row_weights(names)) if domains else np.zeros((1, 0)))
+
+    return learn_from_ngrams(documents, labels, key, label, sample_size, fit)
 
 
 def _rate(errors: list[list[float]], lowest: float) -> Column:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from learnlake.llm.sampling import sample_of_each_label
 from learnlake.llm.text_bytes import LOWER, SPACE, Chunk, byte_class, map_texts
 
+Model = TypeVar("Model")
+
 WIDTH = 4096
 _LETTER = byte_class([*range(0x61, 0x7B), *range(0x80, 0x100)])
 # Everything but letters counts as a blank, so digits and punctuation carry no language.
@@ -52,16 +60,24 @@ def has_letter(chunk: Chunk) -> np.ndarray:
     return found
 
 
-def labelled_ngrams(documents: DataFrame, labels: DataFrame, key: str, label: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram shares and labels of some ``size`` documents with letters, every label among them."""
+def learn_from_ngrams(documents: DataFrame, labels: DataFrame, key: str, label: str, size: int, fit: Callable[[np.ndarray, np.ndarray], Model]) -> Model:
+    """What ``fit`` makes of the n-gram shares and labels of some ``size`` documents with letters, every label among them.
+
+    It runs in a task, so that only the finished model comes to the driver.
+    """
 
     def measure(chunk: Chunk) -> list:
         return [[row.astype(np.float16).tobytes() for row in ngram_shares(chunk)], has_letter(chunk)]
 
-    rows = map_texts(sample_of_each_label(documents, labels, key, label, size), "x binary, letters boolean", measure, ["label"]).toPandas()
-    rows = rows[rows.letters].sort_values(["label", "x"])
-    x = np.frombuffer(b"".join(rows.x), np.float16).astype(np.float32).reshape(len(rows), WIDTH)
-    return x, rows.label.to_numpy()
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema).to_pandas().sort_values(["label", "x"])
+        x = np.frombuffer(b"".join(rows.x), np.float16).astype(np.float32).reshape(len(rows), WIDTH)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(x, rows.label.to_numpy()))])], ["model"])
+
+    sample = map_texts(sample_of_each_label(documents, labels, key, label, size), "x binary, letters boolean", measure, ["label"]).where("letters").drop("letters")
+    schema = to_arrow_schema(sample.schema)
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found.model) if found else fit(np.empty((0, WIDTH), np.float32), np.empty(0, object))
 
 
 def row_weights(names: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the learned operators, and their defined cases."""
 
 import os
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -106,6 +107,18 @@ def test_rare_languages_are_learned(spark):
     assert mixing.train(documents, documents, sample_size=60).domains == ["en", "fr", "pl"]
 
 
+@pytest.mark.parametrize("operator", [language, mixing])
+def test_training_rows_stay_out_of_the_driver(spark, operator):
+    # made-up texts
+    documents = spark.range(1500).selectExpr("id doc_id", "concat('some words ', sha2(string(id), 256)) text", "if(id % 2 = 0, 'aa', 'bb') lang")
+    tracemalloc.start()
+    try:
+        operator.train(documents, documents)
+        assert tracemalloc.get_traced_memory()[1] < 10e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_samples_hold_every_label():
     assert sampling.quotas([9000, 900, 1], 100) == [76, 22, 1]
     assert sampling.quotas([5, 5, 5], 2) == [1, 1, 1] and sampling.quotas([3, 4], 100) == [3, 4] and sampling.quotas([], 10) == []
